@@ -11,9 +11,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hearth.plans import agents as A
 from hearth.plans import deals as D
+from hearth.plans import exports as E
 from hearth.plans import inquiries as Q
 from hearth.plans import listings as L
 from hearth.plans import prices as P
+from hearth.session import work_dir
 from hearth.sources import load
 
 
@@ -248,3 +250,18 @@ def agents_without_deals(spark, root):
 
 def agents_active_2023_not_2024(spark, root):
     return A.agents_active_2023_not_2024(*_t(spark, root, "deals", "agents"))
+
+
+def listing_funnel(spark, root):
+    return L.listing_funnel(*_t(spark, root, "listing_pages", "price_changes", "inquiries", "deals"))
+
+
+# exports and loads
+def export_deals_partitioned(spark, root):
+    path = f"{work_dir(spark, 'export_deals_partitioned')}/deals"
+    return E.export_deals_partitioned(spark, load(spark, root, "deals"), path)
+
+
+def read_agents_csv_roundtrip(spark, root):
+    path = f"{work_dir(spark, 'read_agents_csv_roundtrip')}/agents_csv"
+    return E.agents_csv_roundtrip(spark, load(spark, root, "agents"), path)

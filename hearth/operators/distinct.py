@@ -1,0 +1,21 @@
+"""Distinct counts per group that stay balanced when one group is huge.
+
+``count(DISTINCT x)`` grouped by ``k`` is planned by Spark as a shuffle on
+``k`` alone, so every distinct value of a hot group lands in one task.
+Counting in two steps -- distinct (k, x) pairs first, shuffled on both,
+then a plain count per k with map-side partial counts -- spreads a hot
+group across all tasks.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def count_distinct_per(df: DataFrame, keys: Sequence[str], col: str, name: str) -> DataFrame:
+    """Number of distinct non-null ``col`` values per ``keys``."""
+    pairs = df.select(*keys, col).where(F.col(col).isNotNull()).distinct()
+    return pairs.groupBy(*keys).agg(F.count("*").alias(name))

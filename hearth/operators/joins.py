@@ -23,6 +23,17 @@ def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) ->
     return df
 
 
+def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Equi-join on ``keys`` where a null key matches a null key.
+
+    Used to join two aggregates of the same data, in which a null group is
+    a group like any other.
+    """
+    renamed = right.select(*[F.col(c).alias(f"_r_{c}") if c in keys else F.col(c) for c in right.columns])
+    cond = [F.col(k).eqNullSafe(F.col(f"_r_{k}")) for k in keys]
+    return left.join(renamed, cond, how).drop(*[f"_r_{k}" for k in keys])
+
+
 def share_of_total(count_col: str, counts: DataFrame) -> Column:
     """``count_col`` divided by its total over ``counts`` (a scalar subquery)."""
     total = counts.select(F.sum(count_col)).scalar()

@@ -28,7 +28,8 @@ def agent_scorecard(agents: DataFrame, deals: DataFrame, inquiries: DataFrame, p
         cents_sum("deal_price").alias("volume_wan"),
         F.median("days_on_market").cast("double").alias("median_dom"),
     )
-    per_listing = inquiries.groupBy("listing_id").agg(F.count_distinct("inquiry_id").alias("_n"))
+    per_listing = inquiries.select("inquiry_id", "listing_id").dropDuplicates(["inquiry_id"]) \
+        .groupBy("listing_id").agg(F.count("*").alias("_n"))
     listed = latest_page(pages, ["agent_id"]).where(F.col("agent_id").isNotNull())
     asked = per_listing.join(listed, "listing_id", "inner").groupBy("agent_id").agg(
         F.sum("_n").cast("bigint").alias("n_inquiries")

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from hearth.functions import json as J
 from hearth.functions.text import trim_lower
-from hearth.operators.joins import share_of_total
+from hearth.operators.distinct import count_distinct_per
+from hearth.operators.joins import join_null_safe, share_of_total
 from hearth.operators.profile import HLL_LG_K
 from hearth.operators.series import fill_calendar, rolling
 from hearth.operators.words import word_counts
@@ -60,8 +61,8 @@ def extract_inquiry_props(inquiries: DataFrame) -> DataFrame:
 
 def inquired_and_sold_listings(inquiries: DataFrame, deals: DataFrame) -> DataFrame:
     """Listings that drew inquiries and were sold, with counts and first dates of each."""
-    asked = inquiries.groupBy("listing_id").agg(
-        F.count_distinct("inquiry_id").alias("n_inquiries"), F.min("ts").alias("first_inquiry_at")
+    asked = distinct_inquiries(inquiries.select("inquiry_id", "listing_id", "ts")).groupBy("listing_id").agg(
+        F.count("*").alias("n_inquiries"), F.min("ts").alias("first_inquiry_at")
     )
     sold = deals.groupBy("listing_id").agg(
         F.count("*").alias("n_deals"), F.min("signed_at").alias("first_deal_at")
@@ -81,9 +82,14 @@ def inquiry_message_word_counts(inquiries: DataFrame) -> DataFrame:
 
 def daily_inquiries(inquiries: DataFrame) -> DataFrame:
     """Daily inquiries and distinct visitors per normalized channel, gap-filled with zeros."""
-    daily = distinct_inquiries(inquiries.select("inquiry_id", "channel", "visitor_id", "ts")).groupBy(
-        trim_lower("channel").alias("channel_key"), F.to_date("ts").alias("day")
-    ).agg(F.count("*").alias("n"), F.count_distinct("visitor_id").alias("n_visitors"))
+    keyed = distinct_inquiries(inquiries.select("inquiry_id", "channel", "visitor_id", "ts")).select(
+        trim_lower("channel").alias("channel_key"), F.to_date("ts").alias("day"), "visitor_id"
+    )
+    keys = ["channel_key", "day"]
+    counts = keyed.groupBy(*keys).agg(F.count("*").alias("n"))
+    visitors = count_distinct_per(keyed, keys, "visitor_id", "n_visitors")
+    daily = join_null_safe(counts, visitors, keys, "left")
+    daily = daily.withColumn("n_visitors", F.coalesce("n_visitors", F.lit(0)).cast("bigint"))
     return fill_calendar(daily, ["channel_key"], "day", "day", zero=["n", "n_visitors"])
 
 
@@ -109,7 +115,8 @@ def approx_distinct_visitors_per_listing(inquiries: DataFrame) -> DataFrame:
     memory, and sketches merge across partitions, so a listing with a huge
     audience costs no more than a few kilobytes per task.
     """
-    return inquiries.groupBy("listing_id").agg(
-        F.count_distinct("inquiry_id").alias("n_inquiries"),
+    per_listing = distinct_inquiries(inquiries.select("inquiry_id", "listing_id", "visitor_id"))
+    return per_listing.groupBy("listing_id").agg(
+        F.count("*").alias("n_inquiries"),
         F.hll_sketch_estimate(F.hll_sketch_agg("visitor_id", HLL_LG_K)).alias("visitors_approx"),
     )

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from hearth.functions import json as J
 from hearth.functions.parse import decimal_text, positive_ratio, year_text
 from hearth.operators.clean import fill_with_group_median
+from hearth.operators.distinct import count_distinct_per
 from hearth.operators.describe import APPROX_ACCURACY
 from hearth.operators.profile import profile_columns, profile_columns_approx, value_counts
 from hearth.operators.topn import top_n
@@ -22,6 +23,7 @@ from hearth.plans.common import (
     price_wan,
     with_district_attrs,
 )
+from hearth.plans.prices import clean_price_history
 from hearth.schemas import LISTING_PAGES
 from hearth.session import work_dir
 from hearth.sources import load
@@ -141,12 +143,12 @@ def extract_listing_tags(pages: DataFrame) -> DataFrame:
 def latest_listing_state(pages: DataFrame, districts: DataFrame) -> DataFrame:
     """Per listing, the values shown on its most recent fetch plus its fetch history span."""
     latest = latest_page(
-        pages,
+        distinct_fetches(pages),
         ["district_id", "agent_id", "total_price", "area", "built_year", "layout"],
         extra=[
             F.min("fetched_at").alias("first_seen"),
             F.max("fetched_at").alias("last_seen"),
-            F.count_distinct("fetch_id").alias("n_fetches"),
+            F.count("*").alias("n_fetches"),
         ],
     )
     state = latest.select(
@@ -285,3 +287,36 @@ def profile_listing_pages(pages: DataFrame) -> DataFrame:
 
 def profile_listing_pages_approx(pages: DataFrame) -> DataFrame:
     return profile_columns_approx(pages)
+
+
+# ---------------------------------------------------------------- life cycle
+
+def listing_funnel(pages: DataFrame, price_changes: DataFrame, inquiries: DataFrame, deals: DataFrame) -> DataFrame:
+    """Life of each scraped listing: fetches, price events and cuts, inquiries, visitors and sale.
+
+    Every input is reduced to one row per listing by aggregation before the
+    per-listing joins, so the joins move one row per listing and side.
+    """
+    seen = distinct_fetches(pages.select("fetch_id", "listing_id", "fetched_at")).groupBy("listing_id").agg(
+        F.count("*").alias("n_fetches"), F.min("fetched_at").alias("first_seen"), F.max("fetched_at").alias("last_seen")
+    )
+    events = clean_price_history(price_changes).groupBy("listing_id").agg(
+        F.count("*").alias("n_price_events"),
+        F.count(F.when(F.col("price") < F.col("prev_price"), 1)).alias("n_cuts"),
+    )
+    asked = inquiries.select("inquiry_id", "listing_id", "visitor_id").dropDuplicates(["inquiry_id"])
+    n_asked = asked.groupBy("listing_id").agg(F.count("*").alias("n_inquiries"))
+    n_visitors = count_distinct_per(asked, ["listing_id"], "visitor_id", "n_visitors")
+    sold = deals.groupBy("listing_id").agg(F.min("signed_at").alias("first_deal_at"))
+    out = (seen.join(events, "listing_id", "left").join(n_asked, "listing_id", "left")
+           .join(n_visitors, "listing_id", "left").join(sold, "listing_id", "left"))
+    zero = F.lit(0).cast("bigint")
+    return out.select(
+        "listing_id", "n_fetches", "first_seen", "last_seen",
+        F.coalesce("n_price_events", zero).alias("n_price_events"),
+        F.coalesce("n_cuts", zero).alias("n_cuts"),
+        F.coalesce("n_inquiries", zero).alias("n_inquiries"),
+        F.coalesce("n_visitors", zero).alias("n_visitors"),
+        F.col("first_deal_at").isNotNull().alias("sold"),
+        "first_deal_at",
+    )

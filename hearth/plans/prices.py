@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from hearth.functions import json as J
 from hearth.functions.text import trim_lower
+from hearth.operators.distinct import count_distinct_per
 from hearth.operators.joins import interval_lookup
 from hearth.operators.latest import latest_per_key
 from hearth.plans.common import listing_district, month_of
@@ -106,10 +107,10 @@ def inquiries_by_price_segment(inquiries: DataFrame, price_changes: DataFrame) -
     probes = inquiries.select("inquiry_id", "listing_id", "visitor_id", "ts").dropDuplicates(["inquiry_id"])
     hits = interval_lookup(probes, segments.select("listing_id", "seg_start", "seg_end"),
                            "listing_id", "ts", "seg_start", "seg_end", how="inner")
-    counts = hits.groupBy("listing_id", "seg_start").agg(
-        F.count("*").alias("n_inquiries"), F.count_distinct("visitor_id").alias("n_visitors")
-    )
-    out = segments.join(counts, ["listing_id", "seg_start"], "left")
+    keys = ["listing_id", "seg_start"]
+    counts = hits.groupBy(*keys).agg(F.count("*").alias("n_inquiries"))
+    visitors = count_distinct_per(hits, keys, "visitor_id", "n_visitors")
+    out = segments.join(counts, keys, "left").join(visitors, keys, "left")
     return out.select(
         "listing_id", "seg_start", "seg_end", "price",
         F.coalesce("n_inquiries", F.lit(0)).cast("bigint").alias("n_inquiries"),
