@@ -61,7 +61,9 @@ def profile_columns_approx(df: DataFrame, cols: Sequence[str] | None = None) ->
     aggs = [F.count("*").alias("n_rows")]
     for i, c in enumerate(cols):
         aggs.append(F.count(F.when(F.col(c).isNull(), 1)).alias(f"nulls_{i}"))
-        aggs.append(F.hll_sketch_estimate(F.hll_sketch_agg(_as_text(df, c), HLL_LG_K)).alias(f"nd_{i}"))
+        # The sketch ignores empty strings; a fixed prefix keeps empty text a value.
+        keyed = F.concat(F.lit("v"), _as_text(df, c))
+        aggs.append(F.hll_sketch_estimate(F.hll_sketch_agg(keyed, HLL_LG_K)).alias(f"nd_{i}"))
     wide = df.agg(*aggs)
     rows = F.explode(
         F.array(*[
