@@ -14,7 +14,9 @@ from hearth.plans import deals as D
 from hearth.plans import exports as E
 from hearth.plans import inquiries as Q
 from hearth.plans import listings as L
+from hearth.plans import nightly as N
 from hearth.plans import prices as P
+from hearth.plans import state as S
 from hearth.session import work_dir
 from hearth.sources import load
 
@@ -265,3 +267,12 @@ def export_deals_partitioned(spark, root):
 def read_agents_csv_roundtrip(spark, root):
     path = f"{work_dir(spark, 'read_agents_csv_roundtrip')}/agents_csv"
     return E.agents_csv_roundtrip(spark, load(spark, root, "agents"), path)
+
+
+def upsert_listing_state(spark, root):
+    folder = f"{work_dir(spark, 'upsert_listing_state')}/listing_state"
+    return S.rebuild_by_month(spark, load(spark, root, "listing_pages"), folder, "2024-01-01")
+
+
+def nightly_market_refresh(spark, root):
+    return N.nightly_market_refresh(spark, root, work_dir(spark, "nightly_market_refresh"))

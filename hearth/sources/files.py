@@ -68,21 +68,16 @@ def read_json_lines(spark: SparkSession, path: str, schema: T.StructType, quaran
     lines are written there, as text, for inspection.
     """
     with_corrupt = T.StructType(schema.fields + [T.StructField(CORRUPT, T.StringType())])
-    raw = (
-        spark.read.schema(with_corrupt)
-        .option("mode", "PERMISSIVE")
-        .option("columnNameOfCorruptRecord", CORRUPT)
-        .option("timestampNTZFormat", JSON_TIMESTAMP)
-        .json(path)
-    )
-    first = schema.fieldNames()[0]
-    bad = raw.where(F.col(CORRUPT).isNotNull()).select(F.col(CORRUPT).alias("line"), F.col(first).alias("_probe"))
+    options = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT, "timestampNTZFormat": JSON_TIMESTAMP}
+    # Lines are read as text and parsed in one expression, so the line text
+    # stays available for the quarantine.
+    lines = spark.read.text(path).where(F.length(F.trim("value")) > 0)
+    parsed = lines.select("value", F.from_json("value", with_corrupt, options).alias("r"))
+    ok = F.col(f"r.{CORRUPT}").isNull() & F.col("r").isNotNull()
     if quarantine:
-        bad.select("line").write.mode("errorifexists").parquet(quarantine)
-    tally = raw.select(F.col(CORRUPT).isNull().alias("ok"), F.col(first)).groupBy().agg(
-        F.count(F.when(F.col("ok"), 1)).alias("good"), F.count(F.when(~F.col("ok"), 1)).alias("bad")
-    ).first()
-    good = raw.where(F.col(CORRUPT).isNull()).select(*schema.fieldNames())
+        parsed.where(~ok).select(F.col("value").alias("line")).write.mode("errorifexists").parquet(quarantine)
+    tally = parsed.agg(F.count(F.when(ok, 1)).alias("good"), F.count(F.when(~ok, 1)).alias("bad")).first()
+    good = parsed.where(ok).select(*[F.col(f"r.{c}").alias(c) for c in schema.fieldNames()])
     return good, {"good": tally["good"], "bad": tally["bad"]}
 
 
