@@ -23,11 +23,14 @@ HISTORY_COLUMNS = ["listing_id", "changed_at", "price", "prev_price", "seq", "so
 def price_events(price_changes: DataFrame) -> DataFrame:
     """One trustworthy event per (listing_id, changed_at).
 
-    Repeats collapse and later-recorded corrections win.  Done as an
-    aggregation so repeated rows are merged before the shuffle.
+    Repeats collapse and later-recorded corrections win.  The rows are
+    hash-partitioned by listing once: that partitioning satisfies both this
+    aggregation and the per-listing windows that follow, so the history
+    costs one shuffle instead of two.
     """
     events = latest_per_key(
-        price_changes, ["listing_id", "changed_at"], WINNER_ORDER, ["new_price", "source", "recorded_at"]
+        price_changes.repartition("listing_id"), ["listing_id", "changed_at"], WINNER_ORDER,
+        ["new_price", "source", "recorded_at"],
     )
     return events.select(
         "listing_id", "changed_at", F.col("new_price").alias("price"),
