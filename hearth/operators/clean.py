@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hearth.operators.describe import APPROX_ACCURACY
+from hearth.operators.quantiles import exact_quantiles
 
 
 def fill_with_group_median(
@@ -15,12 +16,12 @@ def fill_with_group_median(
 ) -> DataFrame:
     """Fill nulls of ``col`` with the interpolated median of its group.
 
-    The group medians are computed by aggregation and joined back (a null
-    group key matches nothing, so such rows keep their nulls).  A group whose
-    values are all null stays null.
+    The group medians are exact (:func:`exact_quantiles`) and joined back;
+    a null group key matches nothing, so such rows keep their nulls.  A
+    group whose values are all null stays null.
     """
     med_name = median_col or f"_{col}_median"
-    medians = df.groupBy(*by).agg(F.median(col).alias(med_name))
+    medians = exact_quantiles(df, by, col, [0.5]).select(*by, F.col("q0").alias(med_name))
     out = df.join(medians, list(by), "left")
     out = out.withColumn(filled, F.coalesce(F.col(col), F.col(med_name))).withColumn(
         flag, F.col(col).isNull() & F.col(filled).isNotNull()
@@ -37,12 +38,13 @@ def flag_outliers(
     ``approx``, from a quantile sketch (rank error at most n / 10,000).
     """
     probs = [0.25, 0.75]
-    q = (
-        F.percentile_approx(col, probs, APPROX_ACCURACY) if approx else F.percentile(col, probs)
-    ).alias("_q")
-    bounds = df.groupBy(*by).agg(q).select(
-        *by, F.col("_q")[0].cast("double").alias("q1"), F.col("_q")[1].cast("double").alias("q3")
-    )
+    if approx:
+        q = F.percentile_approx(col, probs, APPROX_ACCURACY).alias("_q")
+        bounds = df.groupBy(*by).agg(q).select(
+            *by, F.col("_q")[0].cast("double").alias("q1"), F.col("_q")[1].cast("double").alias("q3")
+        )
+    else:
+        bounds = exact_quantiles(df, by, col, probs).select(*by, F.col("q0").alias("q1"), F.col("q1").alias("q3"))
     iqr = F.col("q3") - F.col("q1")
     out = df.join(bounds, list(by), "left")
     return out.withColumn(
