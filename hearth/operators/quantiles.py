@@ -53,3 +53,16 @@ def exact_quantiles(df: DataFrame, by: Sequence[str], col: str, probs: Sequence[
         frac = F.max(pos - F.floor(pos))
         aggs.append(F.when(frac == 0, lo_v).otherwise(lo_v + (hi_v - lo_v) * frac).alias(f"{prefix}{i}"))
     return picked.groupBy(*by).agg(*aggs)
+
+
+def add_medians(stats: DataFrame, rows: DataFrame, by: Sequence[str], medians: dict) -> DataFrame:
+    """Left-join exact medians of ``rows`` per group onto the per-group ``stats``.
+
+    ``medians`` maps an output name to a column expression over ``rows``;
+    groups without a non-null value get null.
+    """
+    out = stats
+    for name, expr in medians.items():
+        med = exact_quantiles(rows.select(*by, expr.alias("_m")), by, "_m", [0.5])
+        out = join_null_safe(out, med.select(*by, F.col("q0").alias(name)), list(by), "left")
+    return out

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from hearth.functions.money import cents_sum
 from hearth.functions.text import label_key, trim_lower
+from hearth.operators.quantiles import add_medians
 from hearth.plans.common import latest_page
 
 
@@ -23,11 +24,11 @@ def normalize_agent_attributes(agents: DataFrame) -> DataFrame:
 
 def agent_scorecard(agents: DataFrame, deals: DataFrame, inquiries: DataFrame, pages: DataFrame) -> DataFrame:
     """Per agent: deals, value, median days on market, inquiries on their listings, rank in agency."""
-    closed = deals.where(F.col("agent_id").isNotNull()).groupBy("agent_id").agg(
-        F.count("*").alias("n_deals"),
-        cents_sum("deal_price").alias("volume_wan"),
-        F.median("days_on_market").cast("double").alias("median_dom"),
+    by_agent = deals.where(F.col("agent_id").isNotNull())
+    closed = by_agent.groupBy("agent_id").agg(
+        F.count("*").alias("n_deals"), cents_sum("deal_price").alias("volume_wan")
     )
+    closed = add_medians(closed, by_agent, ["agent_id"], {"median_dom": F.col("days_on_market")})
     per_listing = inquiries.select("inquiry_id", "listing_id").dropDuplicates(["inquiry_id"]) \
         .groupBy("listing_id").agg(F.count("*").alias("_n"))
     listed = latest_page(pages, ["agent_id"]).where(F.col("agent_id").isNotNull())

@@ -12,6 +12,7 @@ from hearth.operators.clean import flag_outliers, standardize
 from hearth.operators.describe import describe
 from hearth.operators.histogram import histogram
 from hearth.operators.joins import share_of_total
+from hearth.operators.quantiles import add_medians
 from hearth.operators.reshape import melt, pivot_counts, summary_cube
 from hearth.operators.series import fill_calendar
 from hearth.operators.stats import correlation, linear_fit, pair_correlations
@@ -44,12 +45,13 @@ def deals_in_cities(deals: DataFrame, pages: DataFrame, districts: DataFrame, co
 def district_month_report(deals: DataFrame, pages: DataFrame, districts: DataFrame) -> DataFrame:
     """Monthly deals, value, median unit price and median days on market per district."""
     located = locate_deals(deals, pages).withColumn("month", month_of("signed_at"))
-    report = located.groupBy("district_id", "month").agg(
-        F.count("*").alias("n_deals"),
-        cents_sum("deal_price").alias("volume_wan"),
-        F.median(unit_price()).alias("median_unit_price"),
-        F.median("days_on_market").cast("double").alias("median_dom"),
+    keys = ["district_id", "month"]
+    report = located.groupBy(*keys).agg(
+        F.count("*").alias("n_deals"), cents_sum("deal_price").alias("volume_wan")
     )
+    report = add_medians(report, located, keys, {
+        "median_unit_price": unit_price(), "median_dom": F.col("days_on_market"),
+    })
     return with_district_attrs(report, districts, ["city", "district_name"]).select(*REPORT_COLUMNS)
 
 
@@ -102,9 +104,9 @@ def deal_discount_by_district(deals: DataFrame, pages: DataFrame) -> DataFrame:
         F.count("*").alias("n_deals"),
         F.count(discount).alias("n_priced"),
         F.avg(discount).alias("mean_discount"),
-        F.median(discount).alias("median_discount"),
         F.count(F.when(priced & (F.col("deal_price") > F.col("list_price")), 1)).alias("_above"),
     )
+    out = add_medians(out, located, ["district_id"], {"median_discount": discount})
     return out.select(
         "district_id", "n_deals", "n_priced", "mean_discount", "median_discount",
         F.when(F.col("n_priced") > 0, F.col("_above") / F.col("n_priced")).alias("share_above_list"),
@@ -235,7 +237,8 @@ def monthly_price_trend_by_city(deals: DataFrame, pages: DataFrame, districts: D
     located = deals_in_cities(deals, pages, districts).select(
         "city", month_of("signed_at").alias("month"), unit_price().alias("unit_price")
     ).where(F.col("unit_price").isNotNull())
-    monthly = located.groupBy("city", "month").agg(F.median("unit_price").alias("m"))
+    months = located.select("city", "month").distinct()
+    monthly = add_medians(months, located, ["city", "month"], {"m": F.col("unit_price")})
     monthly = monthly.withColumn(
         "month_no", F.months_between("month", F.to_date(F.lit(origin))).cast("double")
     )
@@ -303,8 +306,8 @@ def index_vs_deal_price_correlation(district_index: DataFrame, deals: DataFrame,
     index = index_long_form(district_index).where(F.col("index_value").isNotNull())
     monthly = locate_deals(deals, pages).select(
         "district_id", month_of("signed_at").alias("month"), unit_price().alias("unit_price")
-    ).where(F.col("unit_price").isNotNull()).groupBy("district_id", "month").agg(
-        F.median("unit_price").alias("m")
-    )
+    ).where(F.col("unit_price").isNotNull())
+    monthly = add_medians(monthly.select("district_id", "month").distinct(), monthly,
+                          ["district_id", "month"], {"m": F.col("unit_price")})
     matched = index.join(monthly, ["district_id", "month"], "inner")
     return correlation(matched, "index_value", "m", by=["district_id"], n_name="n_months")

@@ -11,6 +11,7 @@ from hearth.functions.parse import decimal_text, positive_ratio, year_text
 from hearth.operators.clean import fill_with_group_median
 from hearth.operators.distinct import count_distinct_per
 from hearth.operators.describe import APPROX_ACCURACY
+from hearth.operators.quantiles import add_medians
 from hearth.operators.profile import profile_columns, profile_columns_approx, value_counts
 from hearth.operators.topn import top_n
 from hearth.operators.words import word_counts
@@ -224,11 +225,11 @@ def district_listing_supply(pages: DataFrame) -> DataFrame:
         unit_ask("p.total_price", "p.area").alias("unit_ask"),
         (F.col("first_month") == F.col("month")).alias("is_new"),
     )
-    return monthly.groupBy("district_id", "month").agg(
-        F.count("*").alias("n_active"),
-        F.count(F.when(F.col("is_new"), 1)).alias("n_new"),
-        F.median("unit_ask").alias("median_unit_ask"),
+    keys = ["district_id", "month"]
+    counts = monthly.groupBy(*keys).agg(
+        F.count("*").alias("n_active"), F.count(F.when(F.col("is_new"), 1)).alias("n_new")
     )
+    return add_medians(counts, monthly, keys, {"median_unit_ask": F.col("unit_ask")})
 
 
 def month_of_min(c: str):

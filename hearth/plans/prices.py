@@ -10,6 +10,7 @@ from hearth.functions.text import trim_lower
 from hearth.operators.distinct import count_distinct_per
 from hearth.operators.joins import interval_lookup
 from hearth.operators.latest import latest_per_key
+from hearth.operators.quantiles import add_medians
 from hearth.plans.common import listing_district, month_of
 from hearth.session import work_dir
 from hearth.sources import load
@@ -129,12 +130,13 @@ def price_cut_stats_by_district(price_changes: DataFrame, pages: DataFrame) -> D
         F.try_divide(F.col("price"), F.col("prev_price")).alias("_ratio"),
     ).withColumn("change", F.col("_ratio") - 1)
     located = changes.join(listing_district(pages), "listing_id", "inner")
-    return located.groupBy("district_id", "month").agg(
+    keys = ["district_id", "month"]
+    counts = located.groupBy(*keys).agg(
         F.count("*").alias("n_changes"),
         F.count(F.when(F.col("change") < 0, 1)).alias("n_cuts"),
         F.count(F.when(F.col("change") > 0, 1)).alias("n_raises"),
-        F.median(F.when(F.col("change") < 0, F.col("change"))).alias("median_cut"),
     )
+    return add_medians(counts, located, keys, {"median_cut": F.when(F.col("change") < 0, F.col("change"))})
 
 
 def budget_vs_asking_at_inquiry(inquiries: DataFrame, price_changes: DataFrame, pages: DataFrame) -> DataFrame:
