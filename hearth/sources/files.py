@@ -13,6 +13,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from hearth.sources.tables import read_parquet_checked
+
 # Timestamps in text files: ISO date and time with microseconds, no zone.
 TEXT_TIMESTAMP = "yyyy-MM-dd HH:mm:ss.SSSSSS"
 JSON_TIMESTAMP = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
@@ -119,3 +121,34 @@ def assert_same_rows(expected: DataFrame, actual: DataFrame, cols: Sequence[str]
     a, b = fingerprint(expected, cols), fingerprint(actual, cols)
     if a != b:
         raise CorruptInput(f"tables differ: expected (rows, checksum) {a}, read back {b}")
+
+
+def read_table(spark: SparkSession, path: str, fmt: str, schema: T.StructType) -> DataFrame:
+    """Read Parquet, CSV or JSON lines under a declared schema.
+
+    Parquet is checked against the schema from its footers; CSV fails on a
+    malformed row; JSON lines drop unparseable lines (use
+    :func:`read_json_lines` to keep them aside and count them).
+    """
+    if fmt == "parquet":
+        return read_parquet_checked(spark, path, schema)
+    if fmt == "csv":
+        return read_csv(spark, path, schema)
+    if fmt == "json":
+        return read_json_lines(spark, path, schema)[0]
+    raise ValueError(f"unsupported format {fmt!r}")
+
+
+def write_table(df: DataFrame, path: str, fmt: str, partition_by: Sequence[str] = (), mode: str = "errorifexists") -> None:
+    """Write Parquet, CSV or JSON lines; replaces an existing folder only with ``mode="overwrite"``."""
+    writer = df.write.mode(mode)
+    if partition_by:
+        writer = df.hint("rebalance", *partition_by).write.mode(mode).partitionBy(*partition_by)
+    if fmt == "parquet":
+        writer.parquet(path)
+    elif fmt == "csv":
+        writer.options(**CSV_OPTIONS).csv(path)
+    elif fmt == "json":
+        writer.option("timestampNTZFormat", JSON_TIMESTAMP).option("ignoreNullFields", "false").json(path)
+    else:
+        raise ValueError(f"unsupported format {fmt!r}")

@@ -89,3 +89,17 @@ def test_nightly_rerun_gives_same_counts(spark, odd):
     assert first == again
     assert dict(first)["listing_state"] == load(spark, odd, "listing_pages").select("listing_id").distinct().count()
     assert os.path.basename(out).startswith("nightly-test-")
+
+
+@pytest.mark.parametrize("fmt", ["parquet", "csv", "json"])
+def test_each_format_round_trips(spark, odd, fmt):
+    from hearth.sources.files import read_table, write_table
+
+    agents = load(spark, odd, "agents")
+    path = f"{work_dir(spark, 'fmt-' + fmt)}/agents"
+    write_table(agents, path, fmt, partition_by=["status"] if fmt == "parquet" else ())
+    if fmt == "parquet":
+        back = spark.read.parquet(path).select(*agents.columns)
+    else:
+        back = read_table(spark, path, fmt, AGENTS)
+    assert sorted(back.collect(), key=repr) == sorted(agents.collect(), key=repr)
