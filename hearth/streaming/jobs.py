@@ -89,20 +89,30 @@ def _log(spark: SparkSession, out: str) -> DataFrame:
 
 # ---------------------------------------------------------------- hourly inquiries
 
+def _deduplicated(inquiries: DataFrame, lateness: str | None) -> DataFrame:
+    """Inquiries once per id; with ``lateness``, state expires behind a watermark on ts."""
+    if lateness is None:
+        return inquiries.dropDuplicates(["inquiry_id"])
+    timed = inquiries.withColumn("_event_time", F.col("ts").cast("timestamp"))
+    return timed.withWatermark("_event_time", lateness).dropDuplicates(["inquiry_id", "_event_time"])
+
+
 def start_hourly_inquiries(
     spark: SparkSession, source: str, out: str, checkpoint: str,
-    once: bool = True, files_per_batch: int | None = 1,
+    once: bool = True, files_per_batch: int | None = 1, lateness: str | None = None,
 ) -> StreamingQuery:
     """Count distinct inquiries per normalized channel and hour, whatever the arrival order.
 
     Repeats are removed by inquiry id before counting, so a repeat that
-    arrives in a later batch is not counted twice; no watermark is used, so
-    no late inquiry is dropped.  Each batch appends the windows it changed,
-    with their new totals, to the change log at ``out``.
+    arrives in a later batch is not counted twice.  Without ``lateness`` no
+    watermark is used: no late inquiry is dropped, and the ids seen so far
+    stay in state.  With ``lateness`` (e.g. ``"2 days"``) state is bounded
+    and inquiries older than the watermark are ignored.  Each batch appends
+    the windows it changed, with their new totals, to the change log at ``out``.
     """
     inquiries = _source(spark, source, INQUIRIES, files_per_batch)
     counts = (
-        inquiries.dropDuplicates(["inquiry_id"])
+        _deduplicated(inquiries, lateness)
         .groupBy(trim_lower("channel").alias("channel_key"), F.date_trunc("hour", "ts").cast("timestamp_ntz").alias("window_start"))
         .agg(F.count("*").alias("n"))
     )
@@ -122,19 +132,22 @@ def read_hourly_inquiries(spark: SparkSession, out: str) -> DataFrame:
 
 def start_inquiry_sessions(
     spark: SparkSession, source: str, out: str, checkpoint: str,
-    once: bool = True, files_per_batch: int | None = 1,
+    once: bool = True, files_per_batch: int | None = 1, lateness: str | None = None,
 ) -> StreamingQuery:
     """Group each visitor's inquiries into sessions split by 30 minutes of silence.
 
-    Session windows merge as late inquiries arrive; without a watermark no
-    inquiry is ever dropped as late.  Spark emits session windows of this
-    kind only as the complete table, so every batch records the full set
-    of sessions and the latest batch is the current answer.
+    Session windows merge as late inquiries arrive.  Without ``lateness``
+    no inquiry is ever dropped as late; Spark then emits session windows
+    only as the complete table, so every batch records the full set of
+    sessions and the latest batch is the current answer.  With ``lateness``
+    sessions are emitted once, when the watermark closes them (append
+    mode, bounded state), and inquiries behind the watermark are ignored.
     """
     inquiries = _source(spark, source, INQUIRIES, files_per_batch)
+    time_col = "ts" if lateness is None else "_event_time"
     sessions = (
-        inquiries.dropDuplicates(["inquiry_id"])
-        .groupBy("visitor_id", F.session_window("ts", SESSION_GAP).alias("s"))
+        _deduplicated(inquiries, lateness)
+        .groupBy("visitor_id", F.session_window(time_col, SESSION_GAP).alias("s"))
         .agg(F.count("*").alias("n_inquiries"), F.collect_set("listing_id").alias("listings"))
         .select(
             "visitor_id",
@@ -144,14 +157,17 @@ def start_inquiry_sessions(
             F.size("listings").cast("bigint").alias("n_listings"),
         )
     )
-    writer = sessions.writeStream.outputMode("complete").foreachBatch(_append_batch(out))
+    mode = "complete" if lateness is None else "append"
+    writer = sessions.writeStream.outputMode(mode).foreachBatch(_append_batch(out))
     return _start(writer, checkpoint, once)
 
 
-def read_inquiry_sessions(spark: SparkSession, out: str) -> DataFrame:
+def read_inquiry_sessions(spark: SparkSession, out: str, complete: bool = True) -> DataFrame:
+    """Sessions written by :func:`start_inquiry_sessions` (``complete=False`` for the lateness mode)."""
     log = _log(spark, out)
-    last = log.select(F.max("batch_id")).scalar()
-    return log.where(F.col("batch_id") == last).select(
+    if complete:
+        log = log.where(F.col("batch_id") == log.select(F.max("batch_id")).scalar())
+    return log.select(
         "visitor_id", "session_start", "session_end", "n_inquiries", "n_listings"
     )
 
