@@ -1,7 +1,6 @@
 """Column functions on small hand-made rows, odd ones included."""
 
 
-from pyspark.sql import functions as F
 
 from hearth.functions import json as J
 from hearth.functions.money import cents_sum
