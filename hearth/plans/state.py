@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from hearth.plans.common import PAGE_ORDER, area_sqm, distinct_fetches, latest_page, price_wan
+from hearth.plans.common import PAGE_ORDER, area_sqm, distinct_fetches, latest_page, month_of, price_wan
 
 STATE_COLUMNS = ["listing_id", "fetch_id", "fetched_at", "price_wan", "area_sqm", "first_seen", "last_seen", "n_fetches"]
 PUBLIC_COLUMNS = ["listing_id", "fetch_id", "price_wan", "area_sqm", "first_seen", "last_seen", "n_fetches"]
@@ -55,6 +55,10 @@ def merge(state: DataFrame, delta: DataFrame) -> DataFrame:
     )
 
 
+def _ids(fetches: DataFrame) -> DataFrame:
+    return fetches.select("fetch_id", month_of("fetched_at").alias("fetch_month"))
+
+
 class ListingState:
     """The versioned listing-state table in folder ``root``."""
 
@@ -77,11 +81,13 @@ class ListingState:
 
     def _seen(self, upto: int) -> DataFrame:
         seen = self.spark.read.option("basePath", f"{self.root}/seen").parquet(f"{self.root}/seen/v=*")
-        return seen.where(F.col("v") <= upto).select("fetch_id")
+        return seen.where(F.col("v") <= upto).select("fetch_id", "fetch_month")
 
     def _commit(self, state: DataFrame, new_ids: DataFrame, version: int, label: str) -> None:
         state.write.mode("overwrite").parquet(f"{self.root}/state/v={version}")
-        new_ids.write.mode("overwrite").parquet(f"{self.root}/seen/v={version}")
+        # Merged fetch ids, filed by month of fetch: a retried fetch repeats
+        # its fetched_at, so a batch only needs the months it contains.
+        new_ids.write.mode("overwrite").partitionBy("fetch_month").parquet(f"{self.root}/seen/v={version}")
         marker = self.spark.createDataFrame([(version, label)], COMMIT_SCHEMA)
         marker.coalesce(1).write.mode("overwrite").parquet(f"{self.root}/commits/v={version}")
 
@@ -90,7 +96,7 @@ class ListingState:
         if self.version() is not None:
             raise FileExistsError(f"listing state already exists under {self.root}")
         fetches = distinct_fetches(pages.select("fetch_id", "listing_id", "fetched_at", "total_price", "area"))
-        self._commit(summarize(fetches), fetches.select("fetch_id"), 0, label)
+        self._commit(summarize(fetches), _ids(fetches), 0, label)
 
     def merge_batch(self, pages: DataFrame, label: str = "") -> int:
         """Upsert a batch of pages keyed by listing_id; returns the new version."""
@@ -98,9 +104,10 @@ class ListingState:
         if current is None:
             raise FileNotFoundError(f"create the listing state under {self.root} first")
         fetches = distinct_fetches(pages.select("fetch_id", "listing_id", "fetched_at", "total_price", "area"))
-        new = fetches.join(self._seen(current), "fetch_id", "left_anti")
+        keyed = fetches.withColumn("fetch_month", month_of("fetched_at"))
+        new = keyed.join(self._seen(current), ["fetch_id", "fetch_month"], "left_anti").drop("fetch_month")
         merged = merge(self.read(), summarize(new))
-        self._commit(merged, new.select("fetch_id"), current + 1, label)
+        self._commit(merged, _ids(new), current + 1, label)
         return current + 1
 
 
