@@ -276,3 +276,7 @@ def upsert_listing_state(spark, root):
 
 def nightly_market_refresh(spark, root):
     return N.nightly_market_refresh(spark, root, work_dir(spark, "nightly_market_refresh"))
+
+
+def listing_time_to_sale(spark, root):
+    return D.listing_time_to_sale(*_t(spark, root, "deals", "listing_pages"))

@@ -12,7 +12,8 @@ from hearth.operators.clean import flag_outliers, standardize
 from hearth.operators.describe import describe
 from hearth.operators.histogram import histogram
 from hearth.operators.joins import share_of_total
-from hearth.operators.quantiles import add_medians
+from hearth.operators.joins import join_null_safe
+from hearth.operators.quantiles import add_medians, exact_quantiles
 from hearth.operators.reshape import melt, pivot_counts, summary_cube
 from hearth.operators.series import fill_calendar
 from hearth.operators.stats import correlation, linear_fit, pair_correlations
@@ -311,3 +312,25 @@ def index_vs_deal_price_correlation(district_index: DataFrame, deals: DataFrame,
                           ["district_id", "month"], {"m": F.col("unit_price")})
     matched = index.join(monthly, ["district_id", "month"], "inner")
     return correlation(matched, "index_value", "m", by=["district_id"], n_name="n_months")
+
+
+def listing_time_to_sale(deals: DataFrame, pages: DataFrame) -> DataFrame:
+    """Days from a listing's first page to its first deal, per district and month of sale.
+
+    Listings sold before they were first scraped are left out.  Quartiles
+    are exact, interpolated between ranks.
+    """
+    seen = latest_page(pages, ["district_id"], extra=[F.min("fetched_at").alias("first_seen")])
+    sold = deals.groupBy("listing_id").agg(F.min("signed_at").alias("first_deal_at"))
+    spans = seen.join(sold, "listing_id", "inner").select(
+        "district_id", month_of("first_deal_at").alias("month"),
+        F.datediff(F.to_date("first_deal_at"), F.to_date("first_seen")).alias("days"),
+    ).where(F.col("days") >= 0)
+    keys = ["district_id", "month"]
+    counts = spans.groupBy(*keys).agg(F.count("*").alias("n_sold"), F.avg("days").alias("mean_days"))
+    quart = exact_quantiles(spans, keys, "days", [0.25, 0.5, 0.75]).select(
+        *keys, F.col("q0").alias("q1_days"), F.col("q1").alias("median_days"), F.col("q2").alias("q3_days")
+    )
+    return join_null_safe(counts, quart, keys, "left").select(
+        *keys, "n_sold", "mean_days", "q1_days", "median_days", "q3_days"
+    )
