@@ -33,7 +33,13 @@ def fill_calendar(
 def rolling(
     df: DataFrame, by: Sequence[str], order: str, col: str, size: int
 ) -> DataFrame:
-    """Add the trailing mean over ``size`` rows, the running total and the change from the previous row."""
+    """Add the trailing mean over ``size`` rows, the running total and the change from the previous row.
+
+    ``by`` must name at least one column: a window without a partition key
+    would run in a single task.
+    """
+    if not by:
+        raise ValueError("rolling needs at least one partition column")
     w = Window.partitionBy(*by).orderBy(order)
     return (
         df.withColumn(f"avg{size}", F.avg(col).over(w.rowsBetween(-(size - 1), Window.currentRow)))

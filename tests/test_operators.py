@@ -103,3 +103,11 @@ def test_fits_and_correlations_on_degenerate_groups(spark):
     corr = {r.g: r for r in pair_correlations(df, ["x", "y"], by=["g"]).collect()}
     assert abs(corr["line"].r - 1.0) < 1e-12
     assert corr["flat_y"].r is None and corr["single"].r is None and corr["nulls"].n == 0
+
+
+def test_rolling_refuses_a_single_global_window(spark):
+    import pytest
+
+    df = spark.createDataFrame([(dt.date(2024, 1, 1), 1)], "day date, n bigint")
+    with pytest.raises(ValueError):
+        rolling(df, [], "day", "n", 7)
