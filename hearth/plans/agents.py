@@ -64,7 +64,10 @@ def agents_active_2023_not_2024(deals: DataFrame, agents: DataFrame, first: int
     each year) instead of two distinct sets and an anti join.
     """
     year = F.year("signed_at")
-    per_agent = deals.where(F.col("agent_id").isNotNull() & year.isin(first, second)).groupBy("agent_id").agg(
+    # A range on the raw column, so the scan can skip row groups outside the two years.
+    in_years = (F.col("signed_at") >= F.lit(f"{min(first, second)}-01-01").cast("timestamp_ntz")) & (
+        F.col("signed_at") < F.lit(f"{max(first, second) + 1}-01-01").cast("timestamp_ntz"))
+    per_agent = deals.where(F.col("agent_id").isNotNull() & in_years & year.isin(first, second)).groupBy("agent_id").agg(
         F.count(F.when(year == first, 1)).alias("n_deals_2023"),
         F.count(F.when(year == second, 1)).alias("_later"),
     ).where((F.col("n_deals_2023") > 0) & (F.col("_later") == 0))

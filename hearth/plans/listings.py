@@ -198,8 +198,11 @@ def listings_never_sold(pages: DataFrame, deals: DataFrame) -> DataFrame:
 def listings_seen_both_years(pages: DataFrame, first: int = 2023, second: int = 2024) -> DataFrame:
     """Listings seen in both years (the intersection) or only one (the differences)."""
     year = F.year("fetched_at")
+    # A range on the raw column, so the scan can skip row groups outside the two years.
+    in_years = (F.col("fetched_at") >= F.lit(f"{min(first, second)}-01-01").cast("timestamp_ntz")) & (
+        F.col("fetched_at") < F.lit(f"{max(first, second) + 1}-01-01").cast("timestamp_ntz"))
     seen = (
-        pages.where(year.isin(first, second))
+        pages.where(in_years & year.isin(first, second))
         .groupBy("listing_id")
         .agg(F.bool_or(year == first).alias("a"), F.bool_or(year == second).alias("b"))
     )
