@@ -119,5 +119,7 @@ def rebuild_by_month(spark: SparkSession, pages: DataFrame, root: str, start: st
     month = F.date_trunc("month", "ingested_at")
     # The arrival months form the merge schedule: a few dozen values.
     for row in rest.select(month.alias("m")).distinct().orderBy("m").collect():
-        table.merge_batch(rest.where(month == F.lit(row.m)), str(row.m))
+        start_m = F.lit(row.m).cast("timestamp_ntz")
+        batch = rest.where((F.col("ingested_at") >= start_m) & (F.col("ingested_at") < F.add_months(start_m, 1).cast("timestamp_ntz")))
+        table.merge_batch(batch, str(row.m))
     return table.read().select(*PUBLIC_COLUMNS)
