@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hearth.llm import decontamination, fingerprints, languages, main_text, mixing, repeated_passages, resharding, url_rules
+from hearth.llm import decontamination, fingerprints, language_model, languages, main_text, mixing, near_duplicates, repeated_passages, resharding, url_rules
 from hearth.llm.common import table
 
 
@@ -63,3 +63,15 @@ def identify_page_languages(spark: SparkSession, root: str) -> DataFrame:
 def extract_main_texts(spark: SparkSession, root: str) -> DataFrame:
     """Each web page's article as plain text."""
     return main_text.main_texts(table(spark, root, "pages"))
+
+
+def group_near_duplicates(spark: SparkSession, root: str) -> DataFrame:
+    """Each document's number of shingles and the lowest id among its near duplicates."""
+    return near_duplicates.near_duplicate_groups(table(spark, root, "documents")).drop("text_hash")
+
+
+def score_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Each document's probability under a language model of six sevenths of the documents."""
+    docs = table(spark, root, "documents").select("doc_id", "text")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 7 == 2, F.lit(False))
+    return language_model.score(docs, held_out)
