@@ -6,7 +6,7 @@ there are shingles in one set only, so sets that are similar enough must agree
 in some segments: that is what the join looks for.  Sizes are cut into bands, in
 which the number of segments follows from how far similar sets can differ.
 
-Only components are wanted, so a large group of near copies is joined to one of
+Only components are wanted, so a large group of near copies is joined to a few of
 its members first.  Pairs are enumerated only across what that leaves apart.
 
 Sets of over 160 shingles are sketched by a sample picked by hash, the same for
@@ -25,6 +25,7 @@ import numpy as np
 import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
+from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
 from hearth.llm.common import batches, mix64, shingle_hashes, stored, word_hashes
@@ -32,7 +33,7 @@ from hearth.llm.components import connected
 
 SAMPLE = 160
 DEVIATIONS = 5.0
-COMMON = 30  # groups that share a segment before it counts as common
+LEADS = 4  # members of its group that a document is joined to first
 FILTER_BITS = 23
 
 
@@ -42,37 +43,40 @@ while EDGES[-1] < 1 << 40:
     EDGES.append(EDGES[-1] * 5 // 4 + 1)
 
 
-def band_shape(band: int) -> tuple[int, int, int]:
-    """Of pairs whose smaller set is in ``band``: sampling limit out of 2**32, segments that may differ, segments."""
+def band_shape(band: int, size: int = 1 << 41) -> tuple[int, int, int]:
+    """Of pairs whose smaller set is in ``band``: sampling limit out of 2**32, shingles that may differ, segments.
+
+    ``size`` is that of one of the sets, if it is known.
+    """
     low, high = EDGES[band], EDGES[band + 1] - 1
-    apart, rate = high // 4, min(1.0, SAMPLE / low)  # |A - B| + |B - A| <= (|A| + |B|) / 9
+    apart, rate = min(high, size) // 4, min(1.0, SAMPLE / low)  # |A - B| + |B - A| <= (|A| + |B|) / 9
     if rate < 1:
         apart = min(apart, math.ceil(rate * apart + DEVIATIONS * math.sqrt(rate * (1 - rate) * apart)))
-    return round(rate * (1 << 32)), apart, apart * 17 // 10 + 3
+    # Small sets get segments to spare: shingles that share one could hide that the sets are similar.
+    return round(rate * (1 << 32)), apart, max(apart * 17 // 10 + 3, 1024 if high < 16 else 64)
 
 
 def sketches(shingles: np.ndarray) -> list[tuple[int, int, np.ndarray, bytes]]:
-    """For each band that a set can find partners in: band, spare segments, keys, and a byte for each segment."""
+    """For each band that a set can find partners in: band, keys that any partner shares, keys, and the parity of the shingles on each of 2,048 bits."""
     n, out = len(shingles), []
     own = bisect_right(EDGES, n) - 1
     for band in (own, own - 1):
         if n < 4 or band < own and 4 * n > 5 * (EDGES[own] - 1):
             continue
-        limit, apart, segments = band_shape(band)
+        limit, _, segments = band_shape(band)
         part = shingles if limit >= 1 << 32 else shingles[(shingles & np.uint64(0xFFFFFFFF)) < limit]
         place = ((part >> np.uint64(32)) * np.uint64(segments)) >> np.uint64(32)
         order = np.argsort(place, kind="stable")
         place, part = place[order], mix64(part[order] + np.uint64(band))
         starts = np.flatnonzero(np.concatenate(([True], place[1:] != place[:-1]))) if len(place) else np.zeros(0, np.int64)
         parity = np.bitwise_xor.reduceat(part, starts) if len(starts) else part
-        digest = np.zeros(segments, np.uint8)
-        digest[place[starts]] = parity & np.uint64(0xFF)
+        bits = np.packbits(np.bincount((part >> np.uint64(53)).astype(np.int64), minlength=2048).astype(np.uint8) & 1)
         keys = mix64(parity + place[starts] * np.uint64(0x9E3779B97F4A7C15))
-        out.append((band, segments - apart - (segments - len(starts)), keys, digest.tobytes()))
+        out.append((band, len(starts) - band_shape(band, min(n, EDGES[band + 1] - 1))[1], keys, bits.tobytes()))
     return out
 
 
-SKETCHES = "doc_id long, text_hash long, n_shingles long, node long, first boolean, band int, spare int, keys array<long>, segments binary"
+SKETCHES = "doc_id long, text_hash long, n_shingles long, node long, first boolean, band int, least int, keys array<long>, bits binary"
 
 
 def _sketch_rows(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -81,14 +85,14 @@ def _sketch_rows(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for doc_id, text_hash, text in zip(*(c.to_pylist() for c in batch.columns), strict=True):
             own = np.unique(shingle_hashes(word_hashes(text or b"")))
             node = np.uint64(xxhash.xxh3_64_intdigest(own)).view(np.int64).item() if len(own) else None
-            for i, (band, spare, keys, digest) in enumerate(sketches(own) or [(-1, 0, np.zeros(0, np.uint64), b"")]):
-                for column, value in zip(out, (doc_id, text_hash, len(own), node, i == 0, band, spare, keys, digest), strict=True):
+            for i, (band, least, keys, digest) in enumerate(sketches(own) or [(-1, 0, np.zeros(0, np.uint64), b"")]):
+                for column, value in zip(out, (doc_id, text_hash, len(own), node, i == 0, band, least, keys, digest), strict=True):
                     column.append(value)
         offsets = np.concatenate(([0], np.cumsum([len(k) for k in out[7]]))).astype(np.int32)
         keys = pa.ListArray.from_arrays(offsets, np.concatenate([*out[7], np.zeros(0, np.uint64)]).view(np.int64))
         kinds = (pa.int64(), pa.int64(), pa.int64(), pa.int64(), pa.bool_(), pa.int32(), pa.int32(), None, pa.binary())
         yield pa.RecordBatch.from_arrays([keys if k is None else pa.array(c, k) for c, k in zip(out, kinds, strict=True)],
-                                         names=["doc_id", "text_hash", "n_shingles", "node", "first", "band", "spare", "keys", "segments"])
+                                         names=["doc_id", "text_hash", "n_shingles", "node", "first", "band", "least", "keys", "bits"])
 
 
 def _rows(docs: DataFrame) -> DataFrame:
@@ -96,18 +100,18 @@ def _rows(docs: DataFrame) -> DataFrame:
 
 
 def _plausible(pairs: DataFrame, known: DataFrame) -> DataFrame:
-    """The ``pairs (a, b, band)`` whose sketches differ in no more segments than similar sets' may."""
-    side = lambda name: known.select(F.col("node").alias(name), "band", F.col("segments").alias(f"{name}_segments"))
+    """The ``pairs (a, b, band)`` whose sketches differ in no more bits than similar sets may differ in shingles."""
+    side = lambda name: known.select(F.col("node").alias(name), "band", F.col("bits").alias(f"{name}_bits"))
     both = pairs.join(side("a"), ["a", "band"]).join(side("b"), ["b", "band"])
 
     def near(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches(rows, 4096):
-            band, x, y = (batch.column(c).to_pylist() for c in ("band", "a_segments", "b_segments"))
-            keep = [np.count_nonzero(np.frombuffer(p, np.uint8) != np.frombuffer(q, np.uint8)) <= band_shape(b)[1]
-                    for b, p, q in zip(band, x, y, strict=True)]
+            band, x, y = (batch.column(c).to_pylist() for c in ("band", "a_bits", "b_bits"))
+            apart = np.bitwise_count(np.frombuffer(b"".join(x), np.uint64) ^ np.frombuffer(b"".join(y), np.uint64)).reshape(len(x), -1).sum(1)
+            keep = apart <= [band_shape(b)[1] for b in band]
             yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
-    return both.select("a", "b", "band", "a_segments", "b_segments").mapInArrow(near, "a long, b long").distinct()
+    return both.select("a", "b", "band", "a_bits", "b_bits").mapInArrow(near, "a long, b long").distinct()
 
 
 def _verified(pairs: DataFrame, docs: DataFrame, base: DataFrame) -> DataFrame:
@@ -132,37 +136,48 @@ def _verified(pairs: DataFrame, docs: DataFrame, base: DataFrame) -> DataFrame:
     texts = stored(texts.join(chosen, "row").dropDuplicates(["node"]).select("node", "text"), "near-texts")
 
     def similar(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        last, own = None, None
+        sets: dict[int, np.ndarray] = {}
+        held = 0
         for batch in batches(rows, 256):
             keep = []
-            for a, x, y in zip(*(batch.column(c).to_pylist() for c in ("a", "x", "y")), strict=True):
-                if a != last:
-                    last, own = a, np.unique(shingle_hashes(word_hashes(x)))
-                other = np.unique(shingle_hashes(word_hashes(y)))
-                shared = len(np.intersect1d(own, other, assume_unique=True))
-                keep.append(100 * shared >= 80 * (len(own) + len(other) - shared))
+            for a, b, x, y in zip(*(batch.column(c).to_pylist() for c in ("a", "b", "x", "y")), strict=True):
+                if held > 4_000_000:
+                    sets, held = {}, 0
+                for node, text in ((a, x), (b, y)):
+                    if node not in sets:
+                        sets[node] = np.unique(shingle_hashes(word_hashes(text)))
+                        held += len(sets[node])
+                total = len(sets[a]) + len(sets[b])
+                shared = total - len(np.union1d(sets[a], sets[b]))
+                keep.append(100 * shared >= 80 * (total - shared))
             yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
     side = lambda name, text: texts.select(F.col("node").alias(name), F.col("text").alias(text))
+    pairs = pairs.repartition(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), "a", "b")
     both = pairs.join(side("b", "y"), "b").join(side("a", "x"), "a").select("a", "b", "x", "y")
     return stored(both.mapInArrow(similar, "a long, b long"), "near-links")
 
 
+def _sharing_enough(shared: DataFrame, known: DataFrame) -> DataFrame:
+    """The rows ``(key, band, node, ...)`` of nodes that have as many shared keys as any partner must share.
+
+    A text that only quotes what many others quote has too few, and drops out.
+    """
+    count = shared.groupBy("node", "band").agg(F.count("*").alias("n_keys"))
+    return shared.join(count.join(known.select("node", "band", "least"), ["node", "band"]).where("n_keys >= least"), ["node", "band"])
+
+
 def _apart(shared: DataFrame, groups: DataFrame, known: DataFrame) -> DataFrame:
-    """Pairs ``(a, b, band)`` that share a segment but no group yet.
+    """Pairs ``(a, b, band)`` that may be similar but are in no group together yet.
 
-    A segment that many groups share says little, mostly that they all quote
-    one passage.  A document goes without such segments if its others suffice
-    to find every partner; if they don't, it keeps them.
+    Similar sets share ``least`` keys or more.  So each can do without the
+    ``least`` - 1 that most groups have, and they still meet at the rarest one.
     """
     rows = shared.join(groups, "node", "left").select("key", "band", "node", F.coalesce("component", "node").alias("grp"))
-    sides = rows.select("key", "grp").distinct()
-    several = sides.groupBy("key").agg(F.count("*").alias("n")).where("n > 1")
-    rows = stored(rows.join(several, "key"), "split-keys")
-    common = rows.where(F.col("n") > COMMON)
-    needs = common.groupBy("node", "band").agg(F.count("*").alias("n_common")).join(known.select("node", "band", "spare"), ["node", "band"])
-    needs = needs.where("n_common >= spare").select("node", "band")
-    rows = stored(rows.where(F.col("n") <= COMMON).union(common.join(needs, ["node", "band"]).select(*rows.columns)).drop("n"), "telling-keys")
+    several = rows.select("key", "grp").distinct().groupBy("key").agg(F.count("*").alias("n")).where("n > 1")
+    rows = _sharing_enough(stored(rows.join(several, "key"), "split-keys"), known)
+    rank = F.row_number().over(W.partitionBy("node", "band").orderBy("n", "key"))
+    rows = stored(rows.withColumn("rank", rank).where("rank <= n_keys - least + 1").select("key", "band", "node", "grp"), "telling-keys")
     sides = rows.select("key", "grp").distinct()
     across = sides.select("key", F.col("grp").alias("g")).join(sides.select("key", F.col("grp").alias("h")), "key").where("g < h")
     found = across.join(rows.select("key", F.col("grp").alias("g"), "band", F.col("node").alias("a")), ["key", "g"])
@@ -180,15 +195,21 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     sketched = stored(_rows(docs).mapInArrow(_sketch_rows, SKETCHES), "sketches")
     base = sketched.where("first").select("doc_id", "text_hash", "n_shingles", "node")
     keys = sketched.where("band >= 0").select(F.explode("keys").alias("key"), "band", "node")
-    shared = keys.groupBy("key").agg(F.min("node").alias("lead"), F.max("node").alias("last")).where("lead < last").select("key", "lead")
+    shared = keys.groupBy("key").agg(F.min("node").alias("first"), F.max("node").alias("last")).where("first < last").select("key")
     shared = stored(keys.join(stored(shared, "shared-segments"), "key").distinct(), "segments-of-nodes")
-    known = stored(sketched.where("band >= 0").select("node", "band", "spare", "segments").join(
+    known = stored(sketched.where("band >= 0").select("node", "band", "least", "bits").join(
         shared.select("node").distinct(), "node", "left_semi").dropDuplicates(["node", "band"]), "known-sketches")
 
-    leads = shared.where("node <> lead").groupBy(F.col("lead").alias("a"), F.col("node").alias("b"), "band").agg(F.count("*").alias("n"))
-    leads = leads.groupBy("b").agg(F.max(F.struct("n", "a", "band")).alias("best")).select("best.a", "b", "best.band")
+    shared = stored(_sharing_enough(shared, known).drop("n_keys", "least"), "partners-segments")
+    # The lead of a segment is who shares most with all others: of near copies, the one nearest to their common text.
+    ties = shared.join(shared.groupBy("key").agg(F.count("*").alias("n")), "key").groupBy("node", "band").agg(F.sum("n").alias("ties"))
+    leads = shared.join(ties, ["node", "band"]).groupBy("key").agg(F.max(F.struct("ties", "node")).alias("lead"))
+    leads = shared.join(leads.select("key", "lead.node").withColumnRenamed("node", "lead"), "key").where("node <> lead")
+    leads = leads.groupBy(F.col("lead").alias("a"), F.col("node").alias("b"), "band").agg(F.count("*").alias("n"))
+    rank = F.row_number().over(W.partitionBy("b").orderBy(F.desc("n"), "a", "band"))
+    leads = leads.withColumn("rank", rank).where(F.col("rank") <= LEADS).select("a", "b", "band")
     links = _verified(_plausible(leads, known), docs, base)
-    rest = _apart(shared.drop("lead"), connected(links), known)
+    rest = _apart(shared, connected(links), known)
     links = links.union(_verified(_plausible(rest, known), docs, base))
 
     rows = base.join(connected(links), "node", "left").withColumn("grp", F.coalesce("component", "node"))
