@@ -21,8 +21,15 @@ KINDS = {
 
 
 def parsed(c: Column | str) -> Column:
-    """The text parsed to a variant, or null when it is not JSON."""
-    return F.try_parse_json(F.col(c) if isinstance(c, str) else c)
+    """The text parsed to a variant, or null when it is not one JSON value and nothing else.
+
+    The parser ignores what follows a value.  Set between brackets and as a
+    field, text with anything after its value breaks one of the two.
+    """
+    text = F.col(c) if isinstance(c, str) else c
+    listed = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
+    nested = F.try_parse_json(F.concat(F.lit('{"v":'), text, F.lit("}")))
+    return F.when(listed.isNotNull() & nested.isNotNull(), F.try_parse_json(text))
 
 
 def is_object(v: Column) -> Column:

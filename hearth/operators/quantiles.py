@@ -1,10 +1,11 @@
 """Exact quantiles per group without gathering a group in one task.
 
 Spark's ``percentile`` keeps every distinct value of a group in one task's
-memory.  Here the values are range-partitioned on (group, value), so a
-large group is spread over many partitions; each partition ranks its slice
-locally, slice sizes give every slice its offset within the group, and
-only the rows at the needed ranks are kept.  The result equals
+memory.  Here equal values are counted first, and each group's range of values
+is cut into equal slices.  Slice sizes give every slice its offset within the
+group, and running totals in a slice give each value its ranks.  A value's slice
+depends only on the value and its group's smallest and largest, so the result is
+the same however Spark partitions or recomputes the rows.  It equals
 ``percentile`` (linear interpolation between the closest ranks).
 """
 
@@ -17,6 +18,8 @@ from pyspark.sql import functions as F
 
 from hearth.operators.joins import join_null_safe
 
+SLICES = 256
+
 
 def exact_quantiles(df: DataFrame, by: Sequence[str], col: str, probs: Sequence[float], prefix: str = "q") -> DataFrame:
     """One row per group with a non-null value: ``<prefix>0``, ``<prefix>1``... for ``probs``.
@@ -26,30 +29,31 @@ def exact_quantiles(df: DataFrame, by: Sequence[str], col: str, probs: Sequence[
     """
     by = list(by)
     values = df.select(*by, F.col(col).cast("double").alias("_v")).where(F.col("_v").isNotNull())
-    ranged = values.repartitionByRange(*by, "_v").withColumn("_pid", F.spark_partition_id())
-    slice_w = Window.partitionBy("_pid", *by).orderBy("_v")
-    local = ranged.withColumn("_r", F.row_number().over(slice_w))
-    sizes = ranged.groupBy(*by, "_pid").agg(F.count("*").alias("_c"))
+    counts = values.groupBy(*by, "_v").agg(F.count("*").alias("_c"))
+    spans = values.groupBy(*by).agg(F.min("_v").alias("_lo"), F.max("_v").alias("_hi"))
+    share = F.try_divide(F.col("_v") - F.col("_lo"), F.col("_hi") - F.col("_lo"))
+    sliced = join_null_safe(counts, spans, by, "inner").withColumn("_s", F.floor(F.coalesce(share, F.lit(0.0)) * SLICES)).drop("_lo", "_hi")
     group_w = Window.partitionBy(*by)
-    # One row per slice: a handful per group, however large the group.
-    offsets = sizes.select(
-        *by, "_pid",
-        (F.sum("_c").over(group_w.orderBy("_pid")) - F.col("_c")).alias("_off"),
-        F.sum("_c").over(group_w).alias("_n"),
-    )
-    ranked = join_null_safe(local, offsets, [*by, "_pid"], "inner").withColumn(
-        "_rank", F.col("_off") + F.col("_r") - 1
+    # One row per slice: a bounded number per group, however large the group.
+    offsets = sliced.groupBy(*by, "_s").agg(F.sum("_c").alias("_m")).select(
+        *by, "_s",
+        (F.sum("_m").over(group_w.orderBy("_s")) - F.col("_m")).alias("_off"),
+        F.sum("_m").over(group_w).alias("_n"),
     )
+    upto = F.sum("_c").over(Window.partitionBy(*by, "_s").orderBy("_v"))
+    ranked = join_null_safe(sliced.withColumn("_upto", upto), offsets, [*by, "_s"], "inner")
+    ranked = ranked.withColumn("_last", F.col("_off") + F.col("_upto") - 1)
+    has = lambda rank: rank.between(F.col("_last") - F.col("_c") + 1, F.col("_last"))
     wanted = F.lit(False)
     for p in probs:
         pos = F.lit(float(p)) * (F.col("_n") - 1)
-        wanted = wanted | (F.col("_rank") == F.floor(pos)) | (F.col("_rank") == F.ceil(pos))
-    picked = ranked.where(wanted).select(*by, "_rank", "_n", "_v")
+        wanted = wanted | has(F.floor(pos)) | has(F.ceil(pos))
+    picked = ranked.where(wanted)
     aggs = []
     for i, p in enumerate(probs):
         pos = F.lit(float(p)) * (F.col("_n") - 1)
-        lo_v = F.max(F.when(F.col("_rank") == F.floor(pos), F.col("_v")))
-        hi_v = F.max(F.when(F.col("_rank") == F.ceil(pos), F.col("_v")))
+        lo_v = F.max(F.when(has(F.floor(pos)), F.col("_v")))
+        hi_v = F.max(F.when(has(F.ceil(pos)), F.col("_v")))
         frac = F.max(pos - F.floor(pos))
         aggs.append(F.when(frac == 0, lo_v).otherwise(lo_v + (hi_v - lo_v) * frac).alias(f"{prefix}{i}"))
     return picked.groupBy(*by).agg(*aggs)

@@ -10,6 +10,7 @@ merged are skipped, which makes merging the same batch twice a no-op.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -68,7 +69,9 @@ class ListingState:
     def version(self) -> int | None:
         try:
             commits = self.spark.read.schema(COMMIT_SCHEMA).parquet(f"{self.root}/commits")
-        except Exception:
+        except AnalysisException as e:
+            if e.getCondition() != "PATH_NOT_FOUND":
+                raise
             return None
         v = commits.agg(F.max("version")).first()[0]
         return None if v is None else int(v)

@@ -52,6 +52,7 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
         .options(**CSV_OPTIONS)
         .option("nullValue", CSV_READ_NULL)
         .option("multiLine", "true")
+        .option("enforceSchema", "false")
         .option("mode", "FAILFAST")
         .csv(path)
     )

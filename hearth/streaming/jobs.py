@@ -10,6 +10,7 @@ double-counts anything.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -20,10 +21,8 @@ from hearth.plans.common import area_sqm, built_year, price_wan, with_district_a
 from hearth.plans.prices import WINNER_ORDER
 from hearth.schemas import INQUIRIES, LISTING_PAGES, PRICE_CHANGES
 
-# Pages arrive at most 31 days after they were fetched; one extra day of
-# slack keeps every such page above the watermark.
-PAGE_LATENESS = "32 days"
-SESSION_GAP = "30 minutes"
+# A window takes in what follows within its gap; silence of the whole 30 minutes ends a session.
+SESSION_GAP = "29 minutes 59 seconds 999 milliseconds 999 microseconds"
 INGEST_COLUMNS = [
     "fetch_id", "listing_id", "fetched_at", "district_id", "city",
     "price_wan", "area_sqm", "built_year", "valid",
@@ -51,27 +50,42 @@ def start_listing_pages_ingest(
 ) -> StreamingQuery:
     """Append each new distinct fetch, parsed, to the Parquet table at ``out``.
 
-    Retried fetches are dropped across batches and restarts by a keyed
-    de-duplication whose state is released once the watermark on
-    ``fetched_at`` passes, so state stays bounded by the lateness window.
-    The file sink commits each batch exactly once.
+    A batch leaves out fetches that other batches wrote, looked up among
+    pages of the same time span.  No page is dropped as late, whatever
+    dates others carry.  A batch that is tried again replaces its own rows.
     """
     pages = _source(spark, source, LISTING_PAGES, files_per_batch)
-    # Watermarks need a zoned timestamp; the copy only drives state expiry.
-    timed = pages.withColumn("_event_time", F.col("fetched_at").cast("timestamp"))
-    fresh = timed.withWatermark("_event_time", PAGE_LATENESS).dropDuplicates(["fetch_id", "_event_time"])
-    parsed = fresh.select(
-        "fetch_id", "listing_id", "fetched_at", "district_id",
-        price_wan().alias("price_wan"), area_sqm().alias("area_sqm"), built_year().alias("built_year"),
-    )
-    parsed = with_district_attrs(parsed, districts, ["city"])
-    valid = F.coalesce((F.col("price_wan") > 0) & (F.col("area_sqm") > 0), F.lit(False))
-    rows = parsed.withColumn("valid", valid).select(*INGEST_COLUMNS)
-    return _start(rows.writeStream.format("parquet").outputMode("append").option("path", out), checkpoint, once)
+
+    def ingest(batch: DataFrame, batch_id: int) -> None:
+        fresh = batch.dropDuplicates(["fetch_id"])
+        written = _written(spark, out)
+        if written is not None:
+            first, last = batch.agg(F.min("fetched_at"), F.max("fetched_at")).first()
+            known = written.where((F.col("batch_id") != batch_id) & (F.col("fetched_at").between(first, last) | F.col("fetched_at").isNull()))
+            fresh = fresh.join(known.select("fetch_id"), "fetch_id", "left_anti")
+        parsed = fresh.select(
+            "fetch_id", "listing_id", "fetched_at", "district_id",
+            price_wan().alias("price_wan"), area_sqm().alias("area_sqm"), built_year().alias("built_year"),
+        )
+        parsed = with_district_attrs(parsed, districts, ["city"])
+        valid = F.coalesce((F.col("price_wan") > 0) & (F.col("area_sqm") > 0), F.lit(False))
+        parsed.withColumn("valid", valid).select(*INGEST_COLUMNS).write.mode("overwrite").parquet(f"{out}/batch_id={batch_id}")
+
+    return _start(pages.writeStream.foreachBatch(ingest), checkpoint, once)
+
+
+def _written(spark: SparkSession, out: str) -> DataFrame | None:
+    """What earlier batches wrote to ``out``; None before the first one."""
+    try:
+        return _log(spark, out)
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
 
 
 def read_listing_pages_ingest(spark: SparkSession, out: str) -> DataFrame:
-    return spark.read.parquet(out).select(*INGEST_COLUMNS)
+    return _log(spark, out).select(*INGEST_COLUMNS)
 
 
 # ---------------------------------------------------------------- change logs
@@ -89,30 +103,20 @@ def _log(spark: SparkSession, out: str) -> DataFrame:
 
 # ---------------------------------------------------------------- hourly inquiries
 
-def _deduplicated(inquiries: DataFrame, lateness: str | None) -> DataFrame:
-    """Inquiries once per id; with ``lateness``, state expires behind a watermark on ts."""
-    if lateness is None:
-        return inquiries.dropDuplicates(["inquiry_id"])
-    timed = inquiries.withColumn("_event_time", F.col("ts").cast("timestamp"))
-    return timed.withWatermark("_event_time", lateness).dropDuplicates(["inquiry_id", "_event_time"])
-
-
 def start_hourly_inquiries(
     spark: SparkSession, source: str, out: str, checkpoint: str,
-    once: bool = True, files_per_batch: int | None = 1, lateness: str | None = None,
+    once: bool = True, files_per_batch: int | None = 1,
 ) -> StreamingQuery:
     """Count distinct inquiries per normalized channel and hour, whatever the arrival order.
 
     Repeats are removed by inquiry id before counting, so a repeat that
-    arrives in a later batch is not counted twice.  Without ``lateness`` no
-    watermark is used: no late inquiry is dropped, and the ids seen so far
-    stay in state.  With ``lateness`` (e.g. ``"2 days"``) state is bounded
-    and inquiries older than the watermark are ignored.  Each batch appends
+    arrives in a later batch is not counted twice.  No inquiry is dropped
+    as late; the ids seen so far stay in state.  Each batch appends
     the windows it changed, with their new totals, to the change log at ``out``.
     """
     inquiries = _source(spark, source, INQUIRIES, files_per_batch)
     counts = (
-        _deduplicated(inquiries, lateness)
+        inquiries.dropDuplicates(["inquiry_id"])
         .groupBy(trim_lower("channel").alias("channel_key"), F.date_trunc("hour", "ts").cast("timestamp_ntz").alias("window_start"))
         .agg(F.count("*").alias("n"))
     )
@@ -132,41 +136,35 @@ def read_hourly_inquiries(spark: SparkSession, out: str) -> DataFrame:
 
 def start_inquiry_sessions(
     spark: SparkSession, source: str, out: str, checkpoint: str,
-    once: bool = True, files_per_batch: int | None = 1, lateness: str | None = None,
+    once: bool = True, files_per_batch: int | None = 1,
 ) -> StreamingQuery:
     """Group each visitor's inquiries into sessions split by 30 minutes of silence.
 
-    Session windows merge as late inquiries arrive.  Without ``lateness``
-    no inquiry is ever dropped as late; Spark then emits session windows
-    only as the complete table, so every batch records the full set of
-    sessions and the latest batch is the current answer.  With ``lateness``
-    sessions are emitted once, when the watermark closes them (append
-    mode, bounded state), and inquiries behind the watermark are ignored.
+    Session windows merge as late inquiries arrive, and none is dropped as
+    late.  Spark emits such windows only as the complete table, so every
+    batch records all sessions and the latest batch is the current answer.
     """
     inquiries = _source(spark, source, INQUIRIES, files_per_batch)
-    time_col = "ts" if lateness is None else "_event_time"
     sessions = (
-        _deduplicated(inquiries, lateness)
-        .groupBy("visitor_id", F.session_window(time_col, SESSION_GAP).alias("s"))
-        .agg(F.count("*").alias("n_inquiries"), F.collect_set("listing_id").alias("listings"))
+        inquiries.dropDuplicates(["inquiry_id"])
+        .groupBy("visitor_id", F.session_window("ts", SESSION_GAP).alias("s"))
+        .agg(F.count("*").alias("n_inquiries"), F.collect_set("listing_id").alias("listings"), F.max("ts").alias("last"))
         .select(
             "visitor_id",
             F.col("s.start").cast("timestamp_ntz").alias("session_start"),
-            F.col("s.end").cast("timestamp_ntz").alias("session_end"),
+            (F.col("last") + F.expr("interval 30 minutes")).cast("timestamp_ntz").alias("session_end"),
             "n_inquiries",
             F.size("listings").cast("bigint").alias("n_listings"),
         )
     )
-    mode = "complete" if lateness is None else "append"
-    writer = sessions.writeStream.outputMode(mode).foreachBatch(_append_batch(out))
+    writer = sessions.writeStream.outputMode("complete").foreachBatch(_append_batch(out))
     return _start(writer, checkpoint, once)
 
 
-def read_inquiry_sessions(spark: SparkSession, out: str, complete: bool = True) -> DataFrame:
-    """Sessions written by :func:`start_inquiry_sessions` (``complete=False`` for the lateness mode)."""
+def read_inquiry_sessions(spark: SparkSession, out: str) -> DataFrame:
+    """Sessions written by :func:`start_inquiry_sessions`."""
     log = _log(spark, out)
-    if complete:
-        log = log.where(F.col("batch_id") == log.select(F.max("batch_id")).scalar())
+    log = log.where(F.col("batch_id") == log.select(F.max("batch_id")).scalar())
     return log.select(
         "visitor_id", "session_start", "session_end", "n_inquiries", "n_listings"
     )

@@ -71,3 +71,11 @@ def test_cents_sum_is_exact(spark):
     assert df.agg(cents_sum("x").alias("s")).first().s == 0.6
     empty = spark.createDataFrame([], "x double")
     assert empty.agg(cents_sum("x").alias("s")).first().s is None
+
+
+def test_json_must_be_all_of_the_text(spark):
+    from hearth.functions.json import is_object, parsed
+
+    texts = ['{"a":1}', ' {"a":1} ', '{"a":1} xx', '{"a":1}] xx', '{"a":1}} xx', '{"a":1},{"b":2}', '{"a":1},"b":2', '{"a":', "", None]
+    rows = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, t string")
+    assert [r.ok for r in rows.select("i", is_object(parsed("t")).alias("ok")).orderBy("i").collect()] == [True, True] + [False] * 8

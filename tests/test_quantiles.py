@@ -21,3 +21,16 @@ def test_matches_percentile(spark):
     assert set(got) == set(want)
     for g, vals in want.items():
         assert got[g] == pytest.approx(vals, rel=1e-12), g
+
+
+@pytest.mark.parametrize("reuse", ["true", "false"])
+def test_matches_percentile_on_many_rows(spark, reuse):
+    rows = spark.range(1_000_000).select((F.col("id") % 7).alias("g"), (F.pmod(F.xxhash64("id"), F.lit(10**9)) / 1000).alias("v"))
+    before = spark.conf.get("spark.sql.exchange.reuse")
+    spark.conf.set("spark.sql.exchange.reuse", reuse)
+    try:
+        got = {r.g: (r.q0, r.q1) for r in exact_quantiles(rows, ["g"], "v", [0.25, 0.5]).collect()}
+    finally:
+        spark.conf.set("spark.sql.exchange.reuse", before)
+    want = rows.groupBy("g").agg(F.percentile("v", [0.25, 0.5]).alias("p")).collect()
+    assert got == {r.g: pytest.approx(tuple(r.p), rel=1e-12) for r in want}

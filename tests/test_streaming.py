@@ -2,7 +2,7 @@
 
 import datetime as dt
 
-from hearth.schemas import INQUIRIES
+from hearth.schemas import INQUIRIES, LISTING_PAGES
 from hearth.session import work_dir
 from hearth.streaming import jobs as S
 
@@ -50,13 +50,30 @@ def test_sessions_merge_when_a_gap_is_filled_late(spark):
     ]
 
 
-def test_hourly_counts_with_bounded_lateness(spark):
-    base = work_dir(spark, "stream-hourly-late-test")
-    t = dt.datetime(2024, 3, 1, 10, 5)
-    _drop(spark, [_row(1, 1, t), _row(2, 1, t + dt.timedelta(days=5))], f"{base}/src")
-    S.start_hourly_inquiries(spark, f"{base}/src", f"{base}/out", f"{base}/ckpt", lateness="1 day").awaitTermination()
-    # Made-up straggler far behind the watermark: ignored in this mode.
-    _drop(spark, [_row(3, 1, t - dt.timedelta(days=10))], f"{base}/src")
-    S.start_hourly_inquiries(spark, f"{base}/src", f"{base}/out", f"{base}/ckpt", lateness="1 day").awaitTermination()
-    got = sorted((r.window_start, r.n) for r in S.read_hourly_inquiries(spark, f"{base}/out").collect())
-    assert got == [(dt.datetime(2024, 3, 1, 10), 1), (dt.datetime(2024, 3, 6, 10), 1)]
+def test_sessions_split_at_thirty_minutes_of_silence(spark):
+    base = work_dir(spark, "stream-gap-test")
+    t, half_hour, instant = dt.datetime(2024, 3, 1, 10), dt.timedelta(minutes=30), dt.timedelta(milliseconds=1)
+    gaps = {1: half_hour - instant, 2: half_hour, 3: half_hour + instant}
+    rows = [_row(10 * v + i, v, t + i * gap) for v, gap in gaps.items() for i in range(2)]
+    _drop(spark, rows, f"{base}/src")
+    S.start_inquiry_sessions(spark, f"{base}/src", f"{base}/out", f"{base}/ckpt").awaitTermination()
+    got = S.read_inquiry_sessions(spark, f"{base}/out").collect()
+    assert {v: sum(r.visitor_id == v for r in got) for v in gaps} == {1: 1, 2: 2, 3: 2}
+    assert {r.session_end for r in got if r.visitor_id == 2} == {t + half_hour, t + 2 * half_hour}
+
+
+def test_pages_survive_a_page_from_the_future(spark):
+    base = work_dir(spark, "stream-pages-test")
+    districts = spark.createDataFrame([(101, "A")], "district_id int, city string")
+
+    def page(fetch_id, fetched_at):
+        # Made-up pages, one of them with an impossible date.
+        values = {"fetch_id": fetch_id, "listing_id": 1, "fetched_at": fetched_at, "district_id": 101, "total_price": "300", "area": "90"}
+        return tuple(values.get(f.name) for f in LISTING_PAGES.fields)
+
+    t = dt.datetime(2024, 3, 1)
+    batches = [[page(1, t), page(2, dt.datetime(2099, 1, 1))], [page(3, t), page(1, t)], [page(4, t - dt.timedelta(days=31)), page(2, dt.datetime(2099, 1, 1))]]
+    for rows in batches:  # each a restart
+        spark.createDataFrame(rows, LISTING_PAGES).coalesce(1).write.mode("append").parquet(f"{base}/src")
+        S.start_listing_pages_ingest(spark, f"{base}/src", districts, f"{base}/out", f"{base}/ckpt").awaitTermination()
+    assert sorted(r.fetch_id for r in S.read_listing_pages_ingest(spark, f"{base}/out").collect()) == [1, 2, 3, 4]
