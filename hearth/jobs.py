@@ -15,6 +15,7 @@ from hearth.plans import exports as E
 from hearth.plans import inquiries as Q
 from hearth.plans import listings as L
 from hearth.plans import nightly as N
+from hearth.plans import outcomes as O
 from hearth.plans import prices as P
 from hearth.plans import state as S
 from hearth.session import work_dir
@@ -275,8 +276,36 @@ def upsert_listing_state(spark, root):
 
 
 def nightly_market_refresh(spark, root):
-    return N.nightly_market_refresh(spark, root, work_dir(spark, "nightly_market_refresh"))
+    return N.nightly_market_refresh(spark, root, work_dir(spark, "nightly_market_refresh"), "first")
 
 
 def listing_time_to_sale(spark, root):
     return D.listing_time_to_sale(*_t(spark, root, "deals", "listing_pages"))
+
+
+# what becomes of listings
+def district_absorption_rate(spark, root):
+    return O.district_absorption_rate(*_t(spark, root, "listing_pages", "deals", "withdrawals"))
+
+
+def unsold_share_by_days_listed(spark, root):
+    return O.unsold_share_by_days_listed(*_t(spark, root, "listing_pages", "deals", "withdrawals", "districts"))
+
+
+def agent_price_cut_behaviour(spark, root):
+    return O.agent_price_cut_behaviour(*_t(spark, root, "price_changes", "listing_pages", "deals"))
+
+
+def inquiry_to_deal_conversion(spark, root):
+    return O.inquiry_to_deal_conversion(*_t(spark, root, "inquiries", "deals"))
+
+
+def clean_deals(spark, root):
+    return O.write_clean_deals(spark, load(spark, root, "deals"), work_dir(spark, "clean_deals"))
+
+
+def listing_version_history(spark, root):
+    path = f"{work_dir(spark, 'listing_version_history')}/listing_versions"
+    history = O.listing_version_history(load(spark, root, "listing_pages"))
+    history.write.parquet(path)
+    return spark.read.schema(history.schema).parquet(path)

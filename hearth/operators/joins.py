@@ -1,6 +1,4 @@
-"""Join helpers: size-checked broadcasts, constant-row totals and
-time-interval lookups.
-"""
+"""Join helpers: null-safe keys, constant-row totals and time-interval lookups."""
 
 from __future__ import annotations
 
@@ -9,19 +7,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-DEFAULT_BROADCAST_ROWS = 100_000
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """Mark ``df`` for broadcast only after checking it holds at most ``max_rows``.
-
-    The check runs a ``limit`` count, which stops reading as soon as the bound
-    is passed.  A larger table is returned unmarked and joined by shuffle.
-    """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
-
 
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Equi-join on ``keys`` where a null key matches a null key.
@@ -60,11 +45,10 @@ def interval_lookup(
     ``end`` null means open-ended; intervals of one key must not overlap.
     With ``how="left"`` probes outside every interval are kept with nulls.
 
-    Closed intervals are exploded into the calendar months they touch and
-    joined on (key, month), so a probe meets only the few intervals of its
-    own month rather than every interval of its key, and a key with very
-    many probes is spread over many join keys.  The open-ended last interval
-    of a key is joined on the key alone: one candidate per probe.
+    Intervals are exploded into the calendar months they touch, an open one up
+    to the latest probe, and joined on (key, month).  So a probe meets only the
+    few intervals of its own month, and a key with very many probes is spread
+    over many join keys.
     """
     if how not in ("inner", "left"):
         raise ValueError("how must be 'inner' or 'left'")
@@ -73,30 +57,15 @@ def interval_lookup(
     if clash:
         raise ValueError(f"interval columns clash with probe columns: {sorted(clash)}")
 
-    closed = (
-        intervals.where(F.col(end).isNotNull())
-        .withColumn("_bucket", F.explode(_month_starts(F.to_date(start), F.to_date(end))))
-        .select(F.col(key).alias("_ck"), F.col("_bucket").alias("_cb"), *[F.col(c).alias(f"_c_{c}") for c in iv_cols])
-    )
-    open_iv = intervals.where(F.col(end).isNull()).select(
-        F.col(key).alias("_ok"), *[F.col(c).alias(f"_o_{c}") for c in iv_cols]
+    last = probes.select(F.max(F.to_date(probe_time))).scalar()
+    begins = F.to_date(start)
+    ends = F.coalesce(F.to_date(end), F.greatest(begins, last))
+    monthly = intervals.withColumn("_bucket", F.explode(_month_starts(begins, ends))).select(
+        F.col(key).alias("_k"), F.col("_bucket").alias("_b"), *[F.col(c).alias(f"_i_{c}") for c in iv_cols]
     )
     t = F.col(probe_time)
-    step = probes.withColumn("_bucket", F.trunc(F.to_date(t), "month")).join(
-        closed,
-        (F.col(key) == F.col("_ck"))
-        & (F.col("_bucket") == F.col("_cb"))
-        & (t >= F.col(f"_c_{start}"))
-        & (t < F.col(f"_c_{end}")),
-        "left",
-    )
-    step = step.join(
-        open_iv, (F.col(key) == F.col("_ok")) & (t >= F.col(f"_o_{start}")), "left"
-    )
-    out = step.select(
-        *probes.columns,
-        *[F.coalesce(F.col(f"_c_{c}"), F.col(f"_o_{c}")).alias(c) for c in iv_cols],
+    within = (t >= F.col(f"_i_{start}")) & (F.col(f"_i_{end}").isNull() | (t < F.col(f"_i_{end}")))
+    out = probes.withColumn("_bucket", F.trunc(F.to_date(t), "month")).join(
+        monthly, (F.col(key) == F.col("_k")) & (F.col("_bucket") == F.col("_b")) & within, how
     )
-    if how == "inner":
-        out = out.where(F.col(start).isNotNull())
-    return out
+    return out.select(*probes.columns, *[F.col(f"_i_{c}").alias(c) for c in iv_cols])

@@ -8,15 +8,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hearth.functions.parse import decimal_text, positive_ratio, year_text
-from hearth.operators.joins import broadcast_if_small
 from hearth.operators.latest import latest_per_key
 
 # Pages are ordered by fetch time, ties broken by the fetch id.
 PAGE_ORDER = ["fetched_at", "fetch_id"]
 # Years a building can plausibly have been completed in.
 BUILT_YEAR_RANGE = (1900, 2024)
-# The districts table has one row per district of the covered cities.
-MAX_DISTRICTS = 100_000
 
 
 def distinct_fetches(pages: DataFrame) -> DataFrame:
@@ -35,13 +32,8 @@ def listing_district(pages: DataFrame) -> DataFrame:
 
 
 def with_district_attrs(df: DataFrame, districts: DataFrame, cols: Sequence[str]) -> DataFrame:
-    """Left join district attributes by district_id (a null id matches nothing).
-
-    The districts table is reference data of bounded size, broadcast after
-    a row-count check.
-    """
-    dims = broadcast_if_small(districts.select("district_id", *cols), MAX_DISTRICTS)
-    return df.join(dims, "district_id", "left")
+    """Left join district attributes by district_id (a null id matches nothing)."""
+    return df.join(districts.select("district_id", *cols), "district_id", "left")
 
 
 def locate_deals(deals: DataFrame, pages: DataFrame) -> DataFrame:

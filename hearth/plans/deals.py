@@ -34,6 +34,8 @@ REPORT_COLUMNS = [
     "district_id", "city", "district_name", "month", "n_deals", "volume_wan",
     "median_unit_price", "median_dom",
 ]
+REPORT_SCHEMA = """district_id int, city string, district_name string, n_deals bigint, volume_wan double,
+    median_unit_price double, median_dom double, month date"""
 
 
 def deals_in_cities(deals: DataFrame, pages: DataFrame, districts: DataFrame, cols=("city",)) -> DataFrame:
@@ -61,9 +63,7 @@ def write_partitioned_by_month(report: DataFrame, path: str, mode: str = "errori
 
 
 def read_month_report(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path).select(
-        *[F.col(c) if c != "month" else F.col("month").cast("date") for c in REPORT_COLUMNS]
-    )
+    return spark.read.schema(REPORT_SCHEMA).parquet(path).select(*REPORT_COLUMNS)
 
 
 def district_month_report_job(spark: SparkSession, root: str) -> DataFrame:

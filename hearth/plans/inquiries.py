@@ -7,8 +7,7 @@ from pyspark.sql import functions as F
 
 from hearth.functions import json as J
 from hearth.functions.text import trim_lower
-from hearth.operators.distinct import count_distinct_per
-from hearth.operators.joins import join_null_safe, share_of_total
+from hearth.operators.joins import share_of_total
 from hearth.operators.profile import HLL_LG_K
 from hearth.operators.series import fill_calendar, rolling
 from hearth.operators.words import word_counts
@@ -86,10 +85,7 @@ def daily_inquiries(inquiries: DataFrame) -> DataFrame:
         trim_lower("channel").alias("channel_key"), F.to_date("ts").alias("day"), "visitor_id"
     )
     keys = ["channel_key", "day"]
-    counts = keyed.groupBy(*keys).agg(F.count("*").alias("n"))
-    visitors = count_distinct_per(keyed, keys, "visitor_id", "n_visitors")
-    daily = join_null_safe(counts, visitors, keys, "left")
-    daily = daily.withColumn("n_visitors", F.coalesce("n_visitors", F.lit(0)).cast("bigint"))
+    daily = keyed.groupBy(*keys).agg(F.count("*").alias("n"), F.count_distinct("visitor_id").alias("n_visitors"))
     return fill_calendar(daily, ["channel_key"], "day", "day", zero=["n", "n_visitors"])
 
 

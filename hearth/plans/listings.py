@@ -2,14 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hearth.functions import json as J
 from hearth.functions.parse import decimal_text, positive_ratio, year_text
 from hearth.operators.clean import fill_with_group_median
-from hearth.operators.distinct import count_distinct_per
 from hearth.operators.describe import APPROX_ACCURACY
 from hearth.operators.quantiles import add_medians
 from hearth.operators.profile import profile_columns, profile_columns_approx, value_counts
@@ -34,6 +32,8 @@ INGEST_COLUMNS = [
     "fetch_id", "listing_id", "fetched_at", "district_id", "city", "agent_id",
     "price_wan", "area_sqm", "built_year", "layout", "followers", "valid",
 ]
+CLEAN_SCHEMA = """fetch_id bigint, listing_id bigint, fetched_at timestamp_ntz, district_id int, agent_id bigint,
+    price_wan double, area_sqm double, layout string, followers int, valid boolean, built_year int, city string"""
 
 
 # ---------------------------------------------------------------- parsing
@@ -55,43 +55,39 @@ def parse_pages(pages: DataFrame, districts: DataFrame) -> DataFrame:
 
 
 def ingest_listing_pages(spark: SparkSession, pages_path: str, districts: DataFrame, out_dir: str):
-    """Load raw pages under the declared schema, validate and write two tables.
+    """Load raw pages under the declared schema, validate and write three tables.
 
     Valid fetches go to ``<out_dir>/listing_pages_clean`` partitioned by city;
-    invalid ones, with their raw text, to ``<out_dir>/listing_pages_quarantine``.
-    Returns the parsed fetches (valid and invalid, read back from the
-    written tables) and a dict of counts: read, duplicate, valid, quarantined.
+    invalid ones, with their raw text, to ``<out_dir>/listing_pages_quarantine``;
+    the numbers of rows read, duplicate, valid and quarantined to
+    ``<out_dir>/ingest_counts``.  Returns the fetches, read back from the written
+    tables, and the counts as a dict.
     """
     raw = read_parquet_checked(spark, pages_path, LISTING_PAGES)
-    parsed = parse_pages(raw, districts).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        clean = parsed.where("valid").select(
-            *[c for c in INGEST_COLUMNS if c != "built_year"], F.col("built_year_int").alias("built_year")
-        )
-        (clean.hint("rebalance", "city").write.mode("errorifexists")
-            .partitionBy("city").parquet(f"{out_dir}/listing_pages_clean"))
-        quarantine = parsed.where(~F.col("valid")).select(
-            *raw.columns, "price_wan", "area_sqm", F.col("built_year_int").alias("built_year_parsed"), "city"
-        )
-        quarantine.write.mode("errorifexists").parquet(f"{out_dir}/listing_pages_quarantine")
-        tally = parsed.agg(
-            F.count("*").alias("distinct"), F.count(F.when(F.col("valid"), 1)).alias("valid")
-        ).first()
-    finally:
-        parsed.unpersist()
+    # Copies of a fetch are equal, so all or none of them are valid: each
+    # table de-duplicates its own rows and columns only.
+    valid = F.coalesce((price_wan() > 0) & (area_sqm() > 0), F.lit(False))
+    clean = parse_pages(raw.where(valid), districts).select(
+        *[c for c in INGEST_COLUMNS if c != "built_year"], F.col("built_year_int").alias("built_year")
+    )
+    (clean.hint("rebalance", "city").write.mode("errorifexists")
+        .partitionBy("city").parquet(f"{out_dir}/listing_pages_clean"))
+    quarantine = parse_pages(raw.where(~valid), districts).select(
+        *raw.columns, "price_wan", "area_sqm", F.col("built_year_int").alias("built_year_parsed"), "city"
+    )
+    quarantine.write.mode("errorifexists").parquet(f"{out_dir}/listing_pages_quarantine")
+    written = read_ingested(spark, out_dir)
     n_read = raw.count()
-    counts = {
-        "read": n_read,
-        "duplicate": n_read - tally["distinct"],
-        "valid": tally["valid"],
-        "quarantined": tally["distinct"] - tally["valid"],
-    }
-    return read_ingested(spark, out_dir), counts
+    n_valid, n_bad = written.agg(F.count_if("valid"), F.count_if(~F.col("valid"))).first()
+    counts = {"read": n_read, "duplicate": n_read - n_valid - n_bad, "valid": n_valid, "quarantined": n_bad}
+    spark.createDataFrame([tuple(counts.values())], ", ".join(f"{c} bigint" for c in counts)) \
+        .coalesce(1).write.parquet(f"{out_dir}/ingest_counts")
+    return written, counts
 
 
 def read_ingested(spark: SparkSession, out_dir: str) -> DataFrame:
     """The clean and quarantined fetches written by :func:`ingest_listing_pages`."""
-    clean = spark.read.parquet(f"{out_dir}/listing_pages_clean").select(*INGEST_COLUMNS)
+    clean = spark.read.schema(CLEAN_SCHEMA).parquet(f"{out_dir}/listing_pages_clean").select(*INGEST_COLUMNS)
     bad = spark.read.parquet(f"{out_dir}/listing_pages_quarantine").select(
         *[c if c != "built_year" else F.col("built_year_parsed").alias("built_year") for c in INGEST_COLUMNS[:-1]],
         F.lit(False).alias("valid"),
@@ -309,11 +305,12 @@ def listing_funnel(pages: DataFrame, price_changes: DataFrame, inquiries: DataFr
         F.count(F.when(F.col("price") < F.col("prev_price"), 1)).alias("n_cuts"),
     )
     asked = inquiries.select("inquiry_id", "listing_id", "visitor_id").dropDuplicates(["inquiry_id"])
-    n_asked = asked.groupBy("listing_id").agg(F.count("*").alias("n_inquiries"))
-    n_visitors = count_distinct_per(asked, ["listing_id"], "visitor_id", "n_visitors")
+    n_asked = asked.groupBy("listing_id").agg(
+        F.count("*").alias("n_inquiries"), F.count_distinct("visitor_id").alias("n_visitors")
+    )
     sold = deals.groupBy("listing_id").agg(F.min("signed_at").alias("first_deal_at"))
-    out = (seen.join(events, "listing_id", "left").join(n_asked, "listing_id", "left")
-           .join(n_visitors, "listing_id", "left").join(sold, "listing_id", "left"))
+    out = (seen.join(events, "listing_id", "left")
+           .join(n_asked, "listing_id", "left").join(sold, "listing_id", "left"))
     zero = F.lit(0).cast("bigint")
     return out.select(
         "listing_id", "n_fetches", "first_seen", "last_seen",

@@ -1,16 +1,20 @@
 """The nightly refresh: ingest, update state and history, rebuild reports.
 
-Stages run in dependency order and each writes one or two tables under the
-run folder.  A stage records itself as done only after its tables are
-written, so a failed run leaves earlier tables readable and a rerun with
-the same folder resumes at the failed stage; every stage overwrites or
-merges idempotently, so rerunning a finished run gives the same tables.
+All nights share one lasting folder.  The listing state is merged with each
+night's pages; the other tables are written anew, each into a folder of its
+own, and ``finished`` records which folder is current once it is complete.  So
+a failed night leaves the last complete tables readable, and running it again
+under the same name resumes at the stage that failed.
 """
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Callable
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import types as T
+from pyspark.sql import functions as F
 
 from hearth.plans import deals as D
 from hearth.plans import listings as L
@@ -19,79 +23,88 @@ from hearth.plans.state import ListingState
 from hearth.sources import load
 from hearth.sources.tables import table_path
 
-DONE_SCHEMA = T.StructType([T.StructField("stage", T.StringType()), T.StructField("n_rows", T.LongType())])
-TABLE_ORDER = [
-    "listing_pages_clean", "listing_pages_quarantine", "listing_state", "price_history",
-    "district_month_report", "city_year_summary",
-]
+FINISHED = "night string, table_name string, path string, n_rows bigint, finished_at timestamp"
 
 
 class NightlyRun:
-    def __init__(self, spark: SparkSession, tables_dir: str, out: str):
-        self.spark, self.tables_dir, self.out = spark, tables_dir, out.rstrip("/")
+    """One night's refresh of the tables in ``out`` from the raw tables in ``tables_dir``."""
 
-    def _load(self, name: str) -> DataFrame:
-        return load(self.spark, self.tables_dir, name)
+    def __init__(self, spark: SparkSession, tables_dir: str, out: str, night: str):
+        self.spark, self.tables_dir, self.out, self.night = spark, tables_dir, out.rstrip("/"), night
 
-    def _done(self) -> dict[str, int]:
+    def finished(self) -> DataFrame:
+        """Every table that any night completed, with its folder and number of rows."""
         try:
-            rows = self.spark.read.schema(DONE_SCHEMA).parquet(f"{self.out}/_done").collect()
-        except Exception:
-            return {}
-        return {r.stage: r.n_rows for r in rows}
-
-    def _mark(self, table: str, n_rows: int) -> None:
-        row = self.spark.createDataFrame([(table, n_rows)], DONE_SCHEMA)
-        row.coalesce(1).write.mode("overwrite").parquet(f"{self.out}/_done/table={table}")
-
-    def _count(self, table: str) -> int:
-        return self.spark.read.parquet(f"{self.out}/{table}").count()
+            return self.spark.read.schema(FINISHED).parquet(f"{self.out}/finished")
+        except AnalysisException as e:
+            if e.getCondition() != "PATH_NOT_FOUND":
+                raise
+            return self.spark.createDataFrame([], FINISHED)
 
     def run(self) -> DataFrame:
-        done = self._done()
-        stages = [
+        """Run the stages this night has not finished; one row per table with its row count."""
+        stages: list[tuple[tuple[str, ...], Callable[[str], list[tuple[str, int]]]]] = [
             (("listing_pages_clean", "listing_pages_quarantine"), self._ingest),
             (("listing_state",), self._state),
             (("price_history",), self._history),
             (("district_month_report",), self._month_report),
             (("city_year_summary",), self._city_year),
         ]
+        tonight = self.finished().where(F.col("night") == self.night)
+        self.done = {r.table_name: (r.path, r.n_rows) for r in tonight.collect()}
         for tables, stage in stages:
-            if all(t in done for t in tables):
+            if all(t in self.done for t in tables):
                 continue
-            stage()
-            for t in tables:
-                done[t] = self._count(t) if t != "listing_state" else ListingState(self.spark, f"{self.out}/listing_state").read().count()
-                self._mark(t, done[t])
-        rows = [(t, done[t]) for t in TABLE_ORDER]
-        return self.spark.createDataFrame(rows, "table_name string, n_rows bigint")
-
-    def _ingest(self) -> None:
-        staging = f"{self.out}/_ingest"
-        L.ingest_listing_pages(self.spark, table_path(self.tables_dir, "listing_pages"), self._load("districts"), staging)
-        for t in ("listing_pages_clean", "listing_pages_quarantine"):
-            self.spark.read.parquet(f"{staging}/{t}").write.mode("overwrite").parquet(f"{self.out}/{t}")
-
-    def _state(self) -> None:
+            written = stage(f"{self.out}/{tables[0]}/{self.night}-{uuid.uuid4().hex[:8]}")
+            rows = [(self.night, t, path, n) for t, (path, n) in zip(tables, written, strict=True)]
+            log = self.spark.createDataFrame(rows, "night string, table_name string, path string, n_rows bigint")
+            log.coalesce(1).withColumn("finished_at", F.current_timestamp()).write.mode("append").parquet(f"{self.out}/finished")
+            self.done |= dict(zip(tables, written, strict=True))
+        counts = [(t, self.done[t][1]) for tables, _ in stages for t in tables]
+        return self.spark.createDataFrame(counts, "table_name string, n_rows bigint")
+
+    def _load(self, name: str) -> DataFrame:
+        return load(self.spark, self.tables_dir, name)
+
+    def _written(self, df: DataFrame, path: str) -> list[tuple[str, int]]:
+        return [(path, self.spark.read.schema(df.schema).parquet(path).count())]
+
+    def _ingest(self, path: str) -> list[tuple[str, int]]:
+        _, counts = L.ingest_listing_pages(self.spark, table_path(self.tables_dir, "listing_pages"), self._load("districts"), path)
+        return [(f"{path}/listing_pages_clean", counts["valid"]), (f"{path}/listing_pages_quarantine", counts["quarantined"])]
+
+    def _state(self, path: str) -> list[tuple[str, int]]:
         state = ListingState(self.spark, f"{self.out}/listing_state")
-        pages = self._load("listing_pages")
         if state.version() is None:
-            state.create(pages, "nightly")
+            state.create(self._load("listing_pages"), self.night)
         else:
-            state.merge_batch(pages, "nightly")
+            state.merge_batch(self._load("listing_pages"), self.night)
+        return [(state.root, state.read().count())]
+
+    def _history(self, path: str) -> list[tuple[str, int]]:
+        history = P.clean_price_history(self._load("price_changes"))
+        P.write_price_history(history, path)
+        return self._written(history, path)
+
+    def _pages(self) -> DataFrame:
+        """This night's ingested fetches; reports need no more of the raw pages."""
+        return L.read_ingested(self.spark, self.done["listing_pages_clean"][0].rsplit("/", 1)[0])
 
-    def _history(self) -> None:
-        P.write_price_history(P.clean_price_history(self._load("price_changes")), f"{self.out}/price_history", mode="overwrite")
+    def _month_report(self, path: str) -> list[tuple[str, int]]:
+        report = D.district_month_report(self._load("deals"), self._pages(), self._load("districts"))
+        D.write_partitioned_by_month(report, path)
+        return self._written(report, path)
 
-    def _month_report(self) -> None:
-        report = D.district_month_report(self._load("deals"), self._load("listing_pages"), self._load("districts"))
-        D.write_partitioned_by_month(report, f"{self.out}/district_month_report", mode="overwrite")
+    def _city_year(self, path: str) -> list[tuple[str, int]]:
+        summary = D.city_year_summary(self._load("deals"), self._pages(), self._load("districts"))
+        summary.write.parquet(path)
+        return self._written(summary, path)
 
-    def _city_year(self) -> None:
-        summary = D.city_year_summary(self._load("deals"), self._load("listing_pages"), self._load("districts"))
-        summary.write.mode("overwrite").parquet(f"{self.out}/city_year_summary")
 
+def nightly_market_refresh(spark: SparkSession, tables_dir: str, out: str, night: str) -> DataFrame:
+    """Run (or resume) the refresh named ``night`` into ``out``; one row per table with its row count.
 
-def nightly_market_refresh(spark: SparkSession, tables_dir: str, out: str) -> DataFrame:
-    """Run (or resume) the nightly refresh into ``out``; one row per written table with its row count."""
-    return NightlyRun(spark, tables_dir, out).run()
+    A new name takes in whatever was added to the input since; with unchanged
+    input the tables come out the same.
+    """
+    return NightlyRun(spark, tables_dir, out, night).run()

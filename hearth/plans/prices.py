@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from hearth.functions import json as J
 from hearth.functions.text import trim_lower
-from hearth.operators.distinct import count_distinct_per
 from hearth.operators.joins import interval_lookup
 from hearth.operators.latest import latest_per_key
 from hearth.operators.quantiles import add_medians
@@ -112,9 +111,10 @@ def inquiries_by_price_segment(inquiries: DataFrame, price_changes: DataFrame) -
     hits = interval_lookup(probes, segments.select("listing_id", "seg_start", "seg_end"),
                            "listing_id", "ts", "seg_start", "seg_end", how="inner")
     keys = ["listing_id", "seg_start"]
-    counts = hits.groupBy(*keys).agg(F.count("*").alias("n_inquiries"))
-    visitors = count_distinct_per(hits, keys, "visitor_id", "n_visitors")
-    out = segments.join(counts, keys, "left").join(visitors, keys, "left")
+    counts = hits.groupBy(*keys).agg(
+        F.count("*").alias("n_inquiries"), F.count_distinct("visitor_id").alias("n_visitors")
+    )
+    out = segments.join(counts, keys, "left")
     return out.select(
         "listing_id", "seg_start", "seg_end", "price",
         F.coalesce("n_inquiries", F.lit(0)).cast("bigint").alias("n_inquiries"),
@@ -144,14 +144,17 @@ def budget_vs_asking_at_inquiry(inquiries: DataFrame, price_changes: DataFrame,
     probes = inquiries.dropDuplicates(["inquiry_id"]).select(
         "inquiry_id", "listing_id", "ts", J.field(J.parsed("props"), "budget_wan", "int").alias("budget_wan")
     )
-    located = probes.join(listing_district(pages), "listing_id", "inner")
-    asked = interval_lookup(located, price_segments(price_changes), "listing_id", "ts",
+    asked = interval_lookup(probes, price_segments(price_changes), "listing_id", "ts",
                             "seg_start", "seg_end", how="left")
     compared = F.col("budget_wan").isNotNull() & F.col("price").isNotNull()
-    out = asked.groupBy("district_id").agg(
+    # Counted per listing first: the district join then moves one row per listing.
+    per_listing = asked.groupBy("listing_id").agg(
         F.count("*").alias("n_inquiries"),
-        F.count(F.when(compared, 1)).alias("n_compared"),
-        F.count(F.when(compared & (F.col("budget_wan") >= F.col("price")), 1)).alias("n_within"),
+        F.count_if(compared).alias("n_compared"),
+        F.count_if(compared & (F.col("budget_wan") >= F.col("price"))).alias("n_within"),
+    )
+    out = per_listing.join(listing_district(pages), "listing_id", "inner").groupBy("district_id").agg(
+        *[F.sum(c).alias(c) for c in ("n_inquiries", "n_compared", "n_within")]
     )
     return out.withColumn(
         "share_within", F.when(F.col("n_compared") > 0, F.col("n_within") / F.col("n_compared"))

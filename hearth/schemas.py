@@ -86,6 +86,13 @@ INQUIRIES = T.StructType([
     T.StructField("props", T.StringType()),
 ])
 
+WITHDRAWALS = T.StructType([
+    T.StructField("listing_id", T.LongType()),
+    T.StructField("withdrawn_at", T.TimestampNTZType()),
+    T.StructField("reason", T.StringType()),
+    T.StructField("recorded_at", T.TimestampNTZType()),
+])
+
 TABLES = {
     "districts": DISTRICTS,
     "district_index": DISTRICT_INDEX,
@@ -94,4 +101,5 @@ TABLES = {
     "price_changes": PRICE_CHANGES,
     "deals": DEALS,
     "inquiries": INQUIRIES,
+    "withdrawals": WITHDRAWALS,
 }

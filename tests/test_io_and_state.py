@@ -1,16 +1,16 @@
 """Files, the partitioned archive, the listing-state upserts and the nightly run."""
 
 import datetime as dt
-import os
 
 import pytest
 from pyspark.sql import functions as F
 
 from hearth import jobs
 from hearth.plans.exports import export_deals_partitioned
-from hearth.plans.nightly import nightly_market_refresh
+from hearth.plans.listings import ingest_listing_pages
+from hearth.plans.nightly import NightlyRun, nightly_market_refresh
 from hearth.plans.state import ListingState
-from hearth.schemas import AGENTS, INQUIRIES
+from hearth.schemas import AGENTS, INQUIRIES, TABLES
 from hearth.session import work_dir
 from hearth.sources import load
 from hearth.sources.files import read_csv, read_json_lines, write_csv
@@ -82,13 +82,78 @@ def test_listing_state_merge_is_idempotent(spark, odd):
     assert table.read().count() == expected.count()
 
 
-def test_nightly_rerun_gives_same_counts(spark, odd):
+def _tables(spark, out):
+    """Contents of the tables that a refresh folder holds now."""
+    run = NightlyRun(spark, "", out, "")
+    found = {}
+    for r in run.finished().orderBy("finished_at").collect():
+        found[r.table_name] = r.path
+    state = ListingState(spark, found.pop("listing_state")).read()
+    return {"listing_state": sorted(map(repr, state.collect()))} | {
+        name: sorted(map(repr, spark.read.parquet(path).collect())) for name, path in found.items()}
+
+
+def test_nightly_takes_in_added_rows_and_repeats_itself(spark, odd):
+    tables = work_dir(spark, "nightly-input")
     out = work_dir(spark, "nightly-test")
-    first = sorted(tuple(r) for r in nightly_market_refresh(spark, odd, out).collect())
-    again = sorted(tuple(r) for r in nightly_market_refresh(spark, odd, out).collect())
-    assert first == again
-    assert dict(first)["listing_state"] == load(spark, odd, "listing_pages").select("listing_id").distinct().count()
-    assert os.path.basename(out).startswith("nightly-test-")
+    for name in ("listing_pages", "price_changes", "deals", "districts"):
+        rows = load(spark, odd, name)
+        rows = rows.where("listing_id % 2 = 0") if "listing_id" in rows.columns else rows
+        rows.write.parquet(f"{tables}/{name}.parquet")
+    first = nightly_market_refresh(spark, tables, out, "monday").collect()
+    for name in ("listing_pages", "price_changes", "deals"):
+        load(spark, odd, name).where("listing_id % 2 = 1").write.mode("append").parquet(f"{tables}/{name}.parquet")
+    assert nightly_market_refresh(spark, tables, out, "monday").collect() == first
+    second = nightly_market_refresh(spark, tables, out, "tuesday").collect()
+    assert second == nightly_market_refresh(spark, odd, work_dir(spark, "nightly-test"), "only").collect()
+    assert second != first
+    after = _tables(spark, out)
+    assert nightly_market_refresh(spark, tables, out, "wednesday").collect() == second
+    assert _tables(spark, out) == after
+    clean = NightlyRun(spark, tables, out, "").finished().where("table_name = 'listing_pages_clean'").first().path
+    assert spark.read.parquet(clean).columns[-1] == "city"
+
+
+@pytest.mark.parametrize("stage", ["_ingest", "_state", "_history", "_month_report", "_city_year"])
+def test_nightly_resumes_after_a_failed_stage(spark, odd, monkeypatch, stage):
+    out = work_dir(spark, "nightly-failure")
+    whole = getattr(NightlyRun, stage)
+
+    def fails(self, path):
+        whole(self, path)
+        raise OSError("made up: the store went away after the tables were written")
+
+    with monkeypatch.context() as m:
+        m.setattr(NightlyRun, stage, fails)
+        with pytest.raises(OSError):
+            nightly_market_refresh(spark, odd, out, "monday")
+    before = NightlyRun(spark, odd, out, "").finished().count()
+    counts = {r.table_name: r.n_rows for r in nightly_market_refresh(spark, odd, out, "monday").collect()}
+    assert NightlyRun(spark, odd, out, "").finished().count() == 6 > before
+    assert counts["listing_state"] == load(spark, odd, "listing_pages").select("listing_id").distinct().count()
+    assert counts["district_month_report"] == jobs.district_month_report(spark, odd).count()
+
+
+def test_ingest_writes_its_counts_and_accepts_no_rows(spark, odd):
+    base = work_dir(spark, "ingest-test")
+    pages = load(spark, odd, "listing_pages")
+    n = pages.count()
+    _, counts = ingest_listing_pages(spark, f"{odd}/listing_pages.parquet", load(spark, odd, "districts"), f"{base}/full")
+    assert spark.read.parquet(f"{base}/full/ingest_counts").first().asDict() == counts
+    assert counts["read"] == n == counts["duplicate"] + counts["valid"] + counts["quarantined"]
+    pages.limit(0).write.parquet(f"{base}/none.parquet")
+    rows, counts = ingest_listing_pages(spark, f"{base}/none.parquet", load(spark, odd, "districts"), f"{base}/empty")
+    assert rows.count() == 0 and set(counts.values()) == {0}
+
+
+def test_reports_of_empty_tables_are_empty(spark, odd):
+    tables = work_dir(spark, "no-rows")
+    for name in TABLES:
+        load(spark, odd, name).limit(0).write.parquet(f"{tables}/{name}.parquet")
+    for job in (jobs.district_month_report, jobs.district_absorption_rate, jobs.unsold_share_by_days_listed,
+                jobs.agent_price_cut_behaviour, jobs.inquiry_to_deal_conversion, jobs.clean_deals,
+                jobs.listing_version_history, jobs.inquiries_by_price_segment):
+        assert job(spark, tables).count() == 0, job.__name__
 
 
 @pytest.mark.parametrize("fmt", ["parquet", "csv", "json"])
