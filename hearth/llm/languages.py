@@ -11,6 +11,7 @@ that hosts with few pages don't decide by themselves.
 from __future__ import annotations
 
 import math
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -41,13 +42,18 @@ def _bins(a: np.ndarray, b: np.ndarray, c: np.ndarray) -> np.ndarray:
 def train(labelled: DataFrame, sample_rows: int = SAMPLE_ROWS) -> tuple[list[str], np.ndarray]:
     """Languages and their log-probabilities of trigrams, from ``labelled (text, lang)``.
 
-    Fits on at most ``sample_rows`` rows, picked by a hash of their text.  The
+    Fits on at most ``sample_rows`` different texts, picked by their hash.  The
     last class, ``""``, stands for noise: bytes in their usual shares, in
-    random order.  Labels with under 10 rows in the sample don't count.
+    random order.  Labels with under 10 texts in the sample don't count.
     """
-    rows = labelled.where("lang is not null and lang <> '' and text <> ''").select("lang", "text")
-    rows = rows.orderBy(F.xxhash64(F.lit(3), "text")).limit(sample_rows).collect()
-    names = sorted({r["lang"] for r in rows if sum(x["lang"] == r["lang"] for x in rows[:2000]) >= 10})
+    rows = labelled.where("lang is not null and lang <> '' and text <> ''").select(
+        "lang", "text", F.xxhash64(F.lit(3), "text").alias("place"))
+    # Half as many again as wanted get past this bound, so few texts leave their tasks.
+    n_texts = max(1, rows.agg(F.approx_count_distinct("place")).first()[0])
+    bound = min((1 << 63) - 1, (3 * sample_rows << 63) // n_texts - (1 << 63))
+    rows = rows.where(F.col("place") <= bound).groupBy("place", "lang").agg(F.first("text").alias("text"))
+    rows = rows.orderBy("place", "lang").limit(sample_rows).collect()
+    names = sorted(name for name, n in Counter(r["lang"] for r in rows).items() if n >= 10)
     counts, single = np.zeros((len(names) + 1, BINS)), np.ones(256)
     for r in rows:
         if r["lang"] in names:
