@@ -11,7 +11,6 @@ that hosts with few pages don't decide by themselves.
 from __future__ import annotations
 
 import math
-from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -22,7 +21,7 @@ from pyspark.sql import functions as F
 from hearth.llm.common import batches, stored
 
 BINS = 1 << 16
-SAMPLE_ROWS = 4_000
+LABEL_ROWS = 1_000
 TEXT_WEIGHT = 0.1  # neighbouring trigrams overlap, so they count for less than independent ones
 HOST_ROWS = 20.0  # rows that a smoothed prior counts for
 NONE = ""
@@ -39,26 +38,36 @@ def _bins(a: np.ndarray, b: np.ndarray, c: np.ndarray) -> np.ndarray:
     return (((a << np.uint32(16) | b << np.uint32(8) | c) * np.uint32(2654435761)) >> np.uint32(16)).astype(np.int64)
 
 
-def train(labelled: DataFrame, sample_rows: int = SAMPLE_ROWS) -> tuple[list[str], np.ndarray]:
+def train(labelled: DataFrame, label_rows: int = LABEL_ROWS) -> tuple[list[str], np.ndarray]:
     """Languages and their log-probabilities of trigrams, from ``labelled (text, lang)``.
 
-    Fits on at most ``sample_rows`` different texts, picked by their hash.  The
-    last class, ``""``, stands for noise: bytes in their usual shares, in
-    random order.  Labels with under 10 texts in the sample don't count.
+    Fits on at most ``label_rows`` different texts of each label, picked by
+    their hash, so a language is learned however small its share of the table.
+    The last class, ``""``, stands for noise: bytes in their usual shares, in
+    random order.  Labels with under 10 different texts don't count.
     """
     rows = labelled.where("lang is not null and lang <> '' and text <> ''").select(
         "lang", "text", F.xxhash64(F.lit(3), "text").alias("place"))
     # Half as many again as wanted get past this bound, so few texts leave their tasks.
-    n_texts = max(1, rows.agg(F.approx_count_distinct("place")).first()[0])
-    bound = min((1 << 63) - 1, (3 * sample_rows << 63) // n_texts - (1 << 63))
-    rows = rows.where(F.col("place") <= bound).groupBy("place", "lang").agg(F.first("text").alias("text"))
-    rows = rows.orderBy("place", "lang").limit(sample_rows).collect()
-    names = sorted(name for name, n in Counter(r["lang"] for r in rows).items() if n >= 10)
+    wanted = 1.5 * label_rows / F.approx_count_distinct("place")
+    bounds = rows.groupBy("lang").agg(F.when(wanted < 1, (wanted * 2.0**64 - 2.0**63).cast("long")).otherwise(F.lit((1 << 63) - 1)).alias("bound"))
+    rows = rows.join(F.broadcast(bounds), "lang").where("place <= bound").groupBy("place", "lang").agg(F.first("text").alias("text"))
+
+    def count(table: pa.Table) -> pa.Table:
+        trigrams, single = np.zeros(BINS), np.zeros(256)
+        texts = table.sort_by("place").slice(0, label_rows).column("text").to_pylist()
+        for text in texts:
+            trigrams += np.bincount(trigram_bins(text.encode()), minlength=BINS)
+            single += np.bincount(np.frombuffer(text.encode().lower(), np.uint8), minlength=256)
+        return pa.table({"lang": [table.column("lang")[0].as_py()], "n": [len(texts)], "trigrams": [trigrams.astype(np.float32).tobytes()], "single": [single.tobytes()]})
+
+    found = rows.groupBy("lang").applyInArrow(count, "lang string, n long, trigrams binary, single binary").where("n >= 10").collect()
+    found.sort(key=lambda r: r["lang"])
+    names = [r["lang"] for r in found]
     counts, single = np.zeros((len(names) + 1, BINS)), np.ones(256)
-    for r in rows:
-        if r["lang"] in names:
-            counts[names.index(r["lang"])] += np.bincount(trigram_bins(r["text"].encode()), minlength=BINS)
-            single += np.bincount(np.frombuffer(r["text"].encode().lower(), np.uint8), minlength=256)
+    for i, r in enumerate(found):
+        counts[i] = np.frombuffer(r["trigrams"], np.float32)
+        single += np.frombuffer(r["single"])
     share, every = single / single.sum(), np.arange(256, dtype=np.uint32)
     for first in range(256):
         second, third = np.repeat(every, 256), np.tile(every, 256)
@@ -92,8 +101,9 @@ def identify(rows: DataFrame, languages: list[str], model: np.ndarray) -> DataFr
     ``rows`` has ``text, declared, suffix, host`` and any columns that name a
     row.  Null declared, suffix or host are no evidence.  A row is not kept if
     its text is null or has under three bytes, or is more likely noise than any
-    language; its language is then null.  Without languages to know, all rows
-    with text are kept with a null language.
+    language; its language is then null.  A text that is declared to be in a
+    language not known here may look like noise, so it is kept, with a null
+    language.  Without languages to know, all rows with text are kept so.
     """
     if len(languages) < 2:
         enough = F.coalesce(F.octet_length("text") >= 3, F.lit(False))
@@ -134,7 +144,9 @@ def identify(rows: DataFrame, languages: list[str], model: np.ndarray) -> DataFr
     kept = F.coalesce(F.col("guess") <= n, F.lit(False))
     mass = F.aggregate("points", F.lit(0.0), lambda s, p: s + F.exp(p - F.col("top")))
     language = F.element_at(F.array(*[F.lit(x) for x in languages[:n]]), F.array_position("points", F.col("top")).cast("int"))
-    return fused.select(*names, F.when(kept, language).alias("language"), F.when(kept, 1 / mass).otherwise(0.0).alias("probability"), kept.alias("kept"))
+    foreign = F.col("guess").isNotNull() & (F.col("declared") != "") & ~F.col("declared").isin([x.lower() for x in languages[:n]])
+    return fused.select(*names, F.when(kept, language).alias("language"), F.when(kept, 1 / mass).otherwise(0.0).alias("probability"),
+                        (kept | F.coalesce(foreign, F.lit(False))).alias("kept"))
 
 
 def document_evidence(docs: DataFrame) -> DataFrame:
