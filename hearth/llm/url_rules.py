@@ -60,19 +60,32 @@ def address(host: Column, path: Column) -> Column:
     return F.concat(F.regexp_replace(host, r"^www\.", ""), F.regexp_replace(path, r"(?:/index)?(?:\.html?)?/*$", ""))
 
 
-def page_links(url: Column, html: Column) -> Column:
-    """Canonical links and redirects that a page declares, as an array of absolute URLs.
-
-    Other relative links than those from the root are left out.
-    """
+def page_links(html: Column) -> Column:
+    """Targets of the canonical links and redirects that a page declares, as they are written."""
     tags = F.filter(F.regexp_extract_all(html, F.lit(r"(?i)(<(?:link|meta)\b[^>]*>)")), lambda t: t.rlike(
         r"(?i)\brel\s*=\s*[\"']?canonical\b|\bhttp-equiv\s*=\s*[\"']?refresh\b|\bproperty\s*=\s*[\"']?og:url\b"))
-    target = F.transform(tags, lambda t: F.trim(F.regexp_replace(F.regexp_extract(
+    return F.transform(tags, lambda t: F.trim(F.regexp_replace(F.regexp_extract(
         t, r"(?i)(?:\bhref\s*=\s*[\"']?|\burl\s*=\s*'?|\bcontent\s*=\s*[\"']?(?=https?:))([^\"'>\s]+)", 1), "&amp;", "&")))
-    root = F.regexp_extract(url, r"(?s)^(.*?://[^/?#]*)", 1)
-    whole = F.transform(target, lambda t: F.when(t.rlike(r"^[A-Za-z][A-Za-z0-9+.-]*://"), t).when(
-        t.startswith("//"), F.concat(F.lit("http:"), t)).when(t.startswith("/"), F.concat(root, t)))
-    return F.filter(whole, lambda t: t.isNotNull())
+
+
+def resolved(target: Column, base: Column) -> Column:
+    """The absolute URL that ``target`` means on a page at ``base``; null if it is empty or no address of a page."""
+    root = lambda url: F.regexp_extract(url, r"(?s)^(.*?://[^/?#]*)", 1)
+    folder = F.regexp_extract(url_path(base), r"(?s)^(.*/)", 1)
+    whole = (
+        F.when(target == "", None).when(target.rlike(r"^[A-Za-z][A-Za-z0-9+.-]*://"), target)
+        .when(target.rlike(r"^[A-Za-z][A-Za-z0-9+.-]*:"), None)
+        .when(target.startswith("//"), F.concat(F.lit("http:"), target))
+        .when(target.startswith("/"), F.concat(root(base), target))
+        .when(target.rlike("^[?#]"), F.concat(root(base), url_path(base), target))
+        .otherwise(F.concat(root(base), F.when(folder == "", "/").otherwise(folder), target))
+    )
+    # "." stays in a folder and ".." leaves it; at the end, both name the folder itself.
+    steps = F.split(F.regexp_replace(url_path(whole), r"(?<=/\.|/\.\.)$", "/"), "/")
+    steps = F.slice(steps, 2, F.size(steps))
+    path = F.aggregate(steps, F.array().cast("array<string>"), lambda done, s: F.when(s == ".", done).when(
+        s == "..", F.slice(done, 1, F.greatest(F.size(done) - 1, F.lit(0)))).otherwise(F.concat(done, F.array(s))))
+    return F.when(url_path(whole).rlike(r"/\.\.?(/|$)"), F.concat(root(whole), F.lit("/"), F.array_join(path, "/"))).otherwise(whole)
 
 
 def judge_pages(pages: DataFrame, rules=RULES, redirects: DataFrame | None = None) -> DataFrame:
@@ -86,8 +99,11 @@ def judge_pages(pages: DataFrame, rules=RULES, redirects: DataFrame | None = Non
     seen = pages.select("page_id", url_host(F.col("url")).alias("host"), url_path(F.col("url")).alias("path"))
     seen = seen.withColumns({"hit": matched_rule(F.col("host"), F.col("path"), rules), "node": address(F.col("host"), F.col("path"))})
     declared = pages.where("url is not null and html is not null").select(
-        F.col("url").alias("from_url"), F.explode(page_links(F.col("url"), F.col("html"))).alias("to_url"))
-    links = declared if redirects is None else declared.union(redirects.select("from_url", "to_url"))
+        F.col("url").alias("from_url"), F.regexp_extract("html", r"(?i)<base\b[^>]*\bhref\s*=\s*[\"']?([^\"'>\s]+)", 1).alias("base"),
+        F.explode(page_links(F.col("html"))).alias("to_url"))
+    declared = declared.withColumn("base", F.coalesce(resolved(F.col("base"), F.col("from_url")), "from_url"))
+    links = declared if redirects is None else declared.union(redirects.select("from_url", F.col("from_url").alias("base"), "to_url"))
+    links = links.select("from_url", resolved(F.col("to_url"), F.col("base")).alias("to_url")).where("to_url is not null")
     node = lambda c: address(url_host(F.col(c)), url_path(F.col(c)))
     links = stored(links.withColumns({"a": node("from_url"), "b": node("to_url")}).where("a <> '' and b <> ''"), "url-links")
     groups = connected(links)
