@@ -10,7 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from hearth.plans import agents as A
+from hearth.plans import competition as C
 from hearth.plans import deals as D
+from hearth.plans import estimates
 from hearth.plans import exports as E
 from hearth.plans import inquiries as Q
 from hearth.plans import listings as L
@@ -18,6 +20,7 @@ from hearth.plans import nightly as N
 from hearth.plans import outcomes as O
 from hearth.plans import prices as P
 from hearth.plans import state as S
+from hearth.plans import valuation as V
 from hearth.session import work_dir
 from hearth.sources import load
 
@@ -309,3 +312,33 @@ def listing_version_history(spark, root):
     history = O.listing_version_history(load(spark, root, "listing_pages"))
     history.write.parquet(path)
     return spark.read.schema(history.schema).parquet(path)
+
+
+# what homes are worth
+def comparable_sales(spark, root):
+    return V.comparable_sales(*_t(spark, root, "listing_pages", "deals", "withdrawals"))
+
+
+def quality_adjusted_price_index(spark, root):
+    return V.quality_adjusted_price_index(*_t(spark, root, "deals", "listing_pages", "districts"))
+
+
+def price_trend_breaks(spark, root):
+    return V.price_trend_breaks(*_t(spark, root, "deals", "listing_pages"))
+
+
+def estimate_listing_values(spark, root):
+    return estimates.estimate_listing_values(*_t(spark, root, "listing_pages", "deals", "districts"))
+
+
+# competition between homes
+def peak_competing_listings(spark, root):
+    return C.peak_competing_listings(*_t(spark, root, "listing_pages", "deals", "withdrawals"))
+
+
+def listings_sharing_visitors(spark, root):
+    return C.listings_sharing_visitors(*_t(spark, root, "inquiries"))
+
+
+def same_home_relisted(spark, root):
+    return C.same_home_relisted(*_t(spark, root, "listing_pages"))
