@@ -22,7 +22,7 @@ def table(spark, schema, rows):
 @pytest.mark.parametrize("step", [1, 0.01, 0.004])  # no distance lies halfway between two hundredths
 def test_nearest_matches_brute_force(spark, step):
     rnd = random.Random(1)
-    number = lambda: round(50 + step * rnd.randrange(int(2 / step)), 3)
+    number = lambda: round(50.0 + step * rnd.randrange(int(2 / step)), 3)
     left = [(i, rnd.choice("ab"), number()) for i in range(60)] + [(90, "a", None), (91, None, 51.0), (92, "z", 51.0), (93, "a", 900.0), (94, "a", float("nan"))]
     right = [(i, rnd.choice("ab"), number(), rnd.randrange(4)) for i in range(300)] + [(900, "a", None, 0), (901, None, 51.0, 0)]
     want = []
