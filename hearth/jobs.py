@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from hearth.plans import agents as A
 from hearth.plans import competition as C
 from hearth.plans import deals as D
-from hearth.plans import estimates
+from hearth.plans import estimates, segments, visitors
 from hearth.plans import exports as E
 from hearth.plans import inquiries as Q
 from hearth.plans import listings as L
@@ -295,6 +295,10 @@ def unsold_share_by_days_listed(spark, root):
     return O.unsold_share_by_days_listed(*_t(spark, root, "listing_pages", "deals", "withdrawals", "districts"))
 
 
+def withdrawal_reasons_by_district(spark, root):
+    return O.withdrawal_reasons_by_district(*_t(spark, root, "listing_pages", "deals", "withdrawals"))
+
+
 def agent_price_cut_behaviour(spark, root):
     return O.agent_price_cut_behaviour(*_t(spark, root, "price_changes", "listing_pages", "deals"))
 
@@ -342,3 +346,12 @@ def listings_sharing_visitors(spark, root):
 
 def same_home_relisted(spark, root):
     return C.same_home_relisted(*_t(spark, root, "listing_pages"))
+
+
+def home_segments(spark, root):
+    return segments.home_segments(*_t(spark, root, "listing_pages"))
+
+
+def visitors_any_period(spark, root):
+    path = f"{work_dir(spark, 'visitors_any_period')}/daily_visitors"
+    return visitors.visitors_any_period(spark, *_t(spark, root, "inquiries", "listing_pages"), path)

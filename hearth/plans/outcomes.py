@@ -68,6 +68,25 @@ def unsold_share_by_days_listed(pages: DataFrame, deals: DataFrame, withdrawals:
     return daily.select("city", "days", "n_at_risk", "n_sold", unsold.alias("share_unsold"))
 
 
+def withdrawal_reasons_by_district(pages: DataFrame, deals: DataFrame, withdrawals: DataFrame) -> DataFrame:
+    """Why listings left unsold: listings and share by reason, per district and month of leaving.
+
+    The first notice after a listing's last page counts.  Of several at that time,
+    the one stored last gives the reason.
+    """
+    seen = latest_page(pages, ["district_id"], extra=[F.max("fetched_at").alias("last_seen")])
+    final = withdrawals.join(seen, "listing_id").where("withdrawn_at >= last_seen").join(deals, "listing_id", "left_anti")
+    reason = trim_lower("reason")
+    first = F.min_by(F.struct("district_id", "withdrawn_at", reason.alias("reason_key")),
+                     F.struct("withdrawn_at", (-F.unix_micros(F.col("recorded_at").cast("timestamp"))).alias("stored")))
+    # Notices of one listing, time and storage time differ in their reason only.
+    notices = final.groupBy("listing_id", "withdrawn_at", "recorded_at").agg(F.any_value("district_id").alias("district_id"), F.max(reason).alias("reason"))
+    left = notices.groupBy("listing_id").agg(first.alias("n")).select("n.district_id", month_of("n.withdrawn_at").alias("month"), "n.reason_key")
+    counts = left.groupBy("district_id", "month", "reason_key").agg(F.count("*").alias("n_listings"))
+    total = F.sum("n_listings").over(Window.partitionBy("district_id", "month"))  # a row for each reason
+    return counts.withColumn("share", F.col("n_listings") / total)
+
+
 def agent_price_cut_behaviour(price_changes: DataFrame, pages: DataFrame, deals: DataFrame) -> DataFrame:
     """Per agent: how many of their sold listings were cut in price before the sale, and by how much.
 
