@@ -39,6 +39,7 @@ def interval_lookup(
     start: str,
     end: str,
     how: str = "inner",
+    last: Column | None = None,
 ) -> DataFrame:
     """Attach to each probe the interval ``[start, end)`` of its key containing ``probe_time``.
 
@@ -46,7 +47,8 @@ def interval_lookup(
     With ``how="left"`` probes outside every interval are kept with nulls.
 
     Intervals are exploded into the calendar months they touch, an open one up
-    to the latest probe, and joined on (key, month).  So a probe meets only the
+    to ``last``, and joined on (key, month).  ``last`` is a date that no probe
+    exceeds; without it, the latest probe is looked up first, which reads them twice.  So a probe meets only the
     few intervals of its own month, and a key with very many probes is spread
     over many join keys.
     """
@@ -57,7 +59,7 @@ def interval_lookup(
     if clash:
         raise ValueError(f"interval columns clash with probe columns: {sorted(clash)}")
 
-    last = probes.select(F.max(F.to_date(probe_time))).scalar()
+    last = probes.select(F.max(F.to_date(probe_time))).scalar() if last is None else last
     begins = F.to_date(start)
     ends = F.coalesce(F.to_date(end), F.greatest(begins, last))
     monthly = intervals.withColumn("_bucket", F.explode(_month_starts(begins, ends))).select(

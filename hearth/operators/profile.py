@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hearth.operators.joins import share_of_total
@@ -12,6 +12,8 @@ from hearth.operators.joins import share_of_total
 # Sketch size for approximate distinct counts: 2^14 registers, about 0.8%
 # standard error; small sets are kept as exact coupon lists.
 HLL_LG_K = 14
+# Longer texts are compared by their SHA-256.
+LONGEST_TEXT = 64
 
 
 def _as_text(df: DataFrame, c: str):
@@ -20,6 +22,11 @@ def _as_text(df: DataFrame, c: str):
     return F.col(c).cast("string")
 
 
+def _short(value: Column) -> Column:
+    """A long text's hash in its place: equal for equal texts, and quick to move."""
+    return F.when(F.length(value) > LONGEST_TEXT, F.sha2(value, 256)).otherwise(value)
+
+
 def profile_columns(df: DataFrame, cols: Sequence[str] | None = None) -> DataFrame:
     """Per column: row count, null count, exact distinct non-null count, null share.
 
@@ -31,7 +38,7 @@ def profile_columns(df: DataFrame, cols: Sequence[str] | None = None) -> DataFra
     pairs = df.select(
         F.explode(
             F.array(*[
-                F.struct(F.lit(i).alias("pos"), F.lit(c).alias("column_name"), _as_text(df, c).alias("value"))
+                F.struct(F.lit(i).alias("pos"), F.lit(c).alias("column_name"), _short(_as_text(df, c)).alias("value"))
                 for i, c in enumerate(cols)
             ])
         ).alias("p")

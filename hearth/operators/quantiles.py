@@ -1,24 +1,32 @@
 """Exact quantiles per group without gathering a group in one task.
 
 Spark's ``percentile`` keeps every distinct value of a group in one task's
-memory.  Here equal values are counted first, and each group's range of values
-is cut into equal slices.  Slice sizes give every slice its offset within the
-group, and running totals in a slice give each value its ranks.  A value's slice
-depends only on the value and its group's smallest and largest, so the result is
-the same however Spark partitions or recomputes the rows.  It equals
-``percentile`` (linear interpolation between the closest ranks).
+memory.  Here equal values are counted first and put into slices by their
+magnitude: 512 to each doubling.  Slice sizes give every slice its offset within
+the group, and running totals in a slice give each value its ranks.  A value's
+slice depends on nothing but the value, so one that is far too large takes a slice
+of its own, and the result is the same however Spark partitions or recomputes the
+rows.  It equals ``percentile`` (linear interpolation between the closest ranks).
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hearth.operators.joins import join_null_safe
 
-SLICES = 256
+SLICES_PER_DOUBLING = 512
+FURTHEST = 1_100 * SLICES_PER_DOUBLING  # doubles span fewer doublings on either side of 1
+
+
+def _slice(v: Column) -> Column:
+    """A number that never falls as ``v`` rises."""
+    size = F.greatest(F.lit(1), FURTHEST + F.floor(F.log2(F.abs(v)) * SLICES_PER_DOUBLING))
+    size = F.when(F.isnan(v) | (F.abs(v) == float("inf")), F.lit(2 * FURTHEST)).otherwise(size)
+    return F.when(v == 0, F.lit(0)).when(v < 0, -size).otherwise(size).cast("long")
 
 
 def exact_quantiles(df: DataFrame, by: Sequence[str], col: str, probs: Sequence[float], prefix: str = "q") -> DataFrame:
@@ -30,11 +38,9 @@ def exact_quantiles(df: DataFrame, by: Sequence[str], col: str, probs: Sequence[
     by = list(by)
     values = df.select(*by, F.col(col).cast("double").alias("_v")).where(F.col("_v").isNotNull())
     counts = values.groupBy(*by, "_v").agg(F.count("*").alias("_c"))
-    spans = values.groupBy(*by).agg(F.min("_v").alias("_lo"), F.max("_v").alias("_hi"))
-    share = F.try_divide(F.col("_v") - F.col("_lo"), F.col("_hi") - F.col("_lo"))
-    sliced = join_null_safe(counts, spans, by, "inner").withColumn("_s", F.floor(F.coalesce(share, F.lit(0.0)) * SLICES)).drop("_lo", "_hi")
+    sliced = counts.withColumn("_s", _slice(F.col("_v")))
     group_w = Window.partitionBy(*by)
-    # One row per slice: a bounded number per group, however large the group.
+    # One row per filled slice: a bounded number per group, however large the group.
     offsets = sliced.groupBy(*by, "_s").agg(F.sum("_c").alias("_m")).select(
         *by, "_s",
         (F.sum("_m").over(group_w.orderBy("_s")) - F.col("_m")).alias("_off"),
@@ -62,11 +68,11 @@ def exact_quantiles(df: DataFrame, by: Sequence[str], col: str, probs: Sequence[
 def add_medians(stats: DataFrame, rows: DataFrame, by: Sequence[str], medians: dict) -> DataFrame:
     """Left-join exact medians of ``rows`` per group onto the per-group ``stats``.
 
-    ``medians`` maps an output name to a column expression over ``rows``;
-    groups without a non-null value get null.
+    ``medians`` maps an output name to a column expression over ``rows``; all are
+    found in one pass.  Groups without a non-null value get null.
     """
-    out = stats
-    for name, expr in medians.items():
-        med = exact_quantiles(rows.select(*by, expr.alias("_m")), by, "_m", [0.5])
-        out = join_null_safe(out, med.select(*by, F.col("q0").alias(name)), list(by), "left")
-    return out
+    by = list(by)
+    measures = F.array(*[F.struct(F.lit(i).alias("_i"), expr.cast("double").alias("_m")) for i, expr in enumerate(medians.values())])
+    found = exact_quantiles(rows.select(*by, F.inline(measures)), [*by, "_i"], "_m", [0.5])
+    wide = found.groupBy(*by).agg(*[F.max(F.when(F.col("_i") == i, F.col("q0"))).alias(name) for i, name in enumerate(medians)])
+    return join_null_safe(stats, wide, by, "left")

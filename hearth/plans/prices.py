@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hearth.functions import json as J
@@ -104,12 +104,17 @@ def deal_asof_asking_price(deals: DataFrame, price_changes: DataFrame) -> DataFr
     )
 
 
+def _last_day(inquiries: DataFrame) -> Column:
+    """The day of the latest inquiry, from that column alone."""
+    return inquiries.select(F.max(F.to_date("ts"))).scalar()
+
+
 def inquiries_by_price_segment(inquiries: DataFrame, price_changes: DataFrame) -> DataFrame:
     """Inquiries and visitors a listing drew while each asking price was in force."""
     segments = price_segments(price_changes)
     probes = inquiries.select("inquiry_id", "listing_id", "visitor_id", "ts").dropDuplicates(["inquiry_id"])
     hits = interval_lookup(probes, segments.select("listing_id", "seg_start", "seg_end"),
-                           "listing_id", "ts", "seg_start", "seg_end", how="inner")
+                           "listing_id", "ts", "seg_start", "seg_end", how="inner", last=_last_day(inquiries))
     keys = ["listing_id", "seg_start"]
     counts = hits.groupBy(*keys).agg(
         F.count("*").alias("n_inquiries"), F.count_distinct("visitor_id").alias("n_visitors")
@@ -145,7 +150,7 @@ def budget_vs_asking_at_inquiry(inquiries: DataFrame, price_changes: DataFrame,
         "inquiry_id", "listing_id", "ts", J.field(J.parsed("props"), "budget_wan", "int").alias("budget_wan")
     )
     asked = interval_lookup(probes, price_segments(price_changes), "listing_id", "ts",
-                            "seg_start", "seg_end", how="left")
+                            "seg_start", "seg_end", how="left", last=_last_day(inquiries))
     compared = F.col("budget_wan").isNotNull() & F.col("price").isNotNull()
     # Counted per listing first: the district join then moves one row per listing.
     per_listing = asked.groupBy("listing_id").agg(

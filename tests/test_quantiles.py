@@ -13,6 +13,7 @@ def test_matches_percentile(spark):
     rows = [("hot", float(rnd.randrange(1000))) for _ in range(20000)]
     rows += [("small", 1.0), ("small", 2.0), ("one", 5.0), ("ties", 7.0), ("ties", 7.0), ("ties", 9.0)]
     rows += [(None, 1.0), (None, 4.0), ("empty", None)]
+    rows += [("wide", v) for v in (-1e300, -3.5, -3.4, -1e-310, 0.0, -0.0, 1e-310, 2.0, 2.0001, 1e9, 1e300, float("inf"))]
     rows += [(f"g{i}", float(rnd.random())) for i in range(300)]
     df = spark.createDataFrame(rows, "g string, v double").repartition(13)
     probs = [0.25, 0.5, 0.75]
