@@ -86,7 +86,8 @@ def with_next(docs: DataFrame, columns: list[str]) -> DataFrame:
     low, high, n = docs.agg(F.min("doc_id"), F.max("doc_id"), F.count("*")).first()
     ranges = min(MOST_RANGES, -(-n // DOCS_PER_RANGE)) or 1
     width = (high - low) // ranges + 1 if low is not None else 1
-    bucket = F.coalesce(F.floor((F.col("doc_id") - F.lit(low or 0)) / width), F.lit(-1)).cast("long")
+    # In doubles, which hold the distance between any two ids; rounding keeps their order.
+    bucket = F.coalesce(F.floor((F.col("doc_id").cast("double") - float(low or 0)) / float(width)), F.lit(-1)).cast("long")
     tie = F.xxhash64("text")
     rows = docs.withColumns({"_bucket": bucket, "_tie": tie})
     heads = docs.select(bucket.alias("_bucket"), "doc_id").groupBy("_bucket").agg(F.max("doc_id").alias("_head"))

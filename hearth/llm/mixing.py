@@ -75,7 +75,10 @@ def _order(seed: int):
 
 
 def mix(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), share: float = 1.5, most: float = 2.0, seed: int = 7) -> DataFrame:
-    """``docs (doc_id, text, source, ...)`` with ``size``, ``source_size``, ``target``, ``taken``, ``_full``, ``_from``, ``_to``.
+    """For each row of ``docs (doc_id, text, source, ...)``: ``doc_id``, ``source``, the whole ``row``, and what the mix takes of it.
+
+    That is ``size``, ``source_size``, ``target``, ``taken``, ``_full``, ``_from`` and
+    ``_to``.  The documents' own columns stay in ``row``, so they may have any names.
 
     ``taken`` words of a document go into the mix: ``_full`` times the whole
     text and once its words from ``_from`` up to ``_to``.  Weights go round the
@@ -122,7 +125,8 @@ def mix(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), share: float = 1.
     edges = cut.groupBy("_source", "_shard", "full", "lo", "hi", "n").agg(F.min("a").alias("a"), F.min("b").alias("b"))
     edges = F.broadcast(edges)  # one row per source and shard
 
-    placed = docs.withColumns({"size": n_words(F.col("text")), "_at": _order(seed)}).join(known, same, "left").drop("_source")
+    placed = docs.select(F.struct("*").alias("row"), "doc_id", "source", n_words(F.col("text")).alias("size"), _order(seed).alias("_at"))
+    placed = placed.join(known, same, "left").drop("_source")
     placed = placed.withColumn("_in", F.pmod(F.xxhash64("_at.h"), F.col("_shards")))
     placed = placed.join(edges, same & (F.col("_in") == F.col("_shard")) & (F.col("size") > 0), "left")
     begins = F.when(F.col("_at") < F.col("a.at"), F.col("size")).when(F.col("_at") == F.col("a.at"), F.col("a.skip")).otherwise(0)
@@ -138,12 +142,12 @@ def mix(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), share: float = 1.
     })
     taken = F.col("_full") * F.col("size") + F.greatest(F.col("_to") - F.col("_from"), F.lit(0))
     return placed.withColumn("taken", taken.cast("long")).select(
-        *[docs[c] for c in docs.columns], "size", F.coalesce("source_size", F.lit(0)).cast("long").alias("source_size"),
+        "doc_id", "source", "row", "size", F.coalesce("source_size", F.lit(0)).cast("long").alias("source_size"),
         F.coalesce("target", F.lit(0.0)).alias("target"), "taken", "_full", "_from", "_to")
 
 
-def mixed_texts(mixed: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """The rows of the mix: each document as often as it is taken, with ``columns`` only.
+def mixed_texts(mixed: DataFrame) -> DataFrame:
+    """The rows of the mix: each document as often as it is taken, with its own columns.
 
     Where the mix takes a part of a text, ``text`` holds that part with its
     own white space; a part that runs over the text's end comes as two rows.
@@ -155,7 +159,7 @@ def mixed_texts(mixed: DataFrame, columns: Sequence[str]) -> DataFrame:
         F.filter(F.array(part(begin, F.least(end, size)), part(F.lit(0), end - size)), lambda p: p["b"] > p["a"]))
     copies = F.transform(F.sequence(F.lit(1), whole), lambda _: part(F.lit(0), F.lit(-1)))
     rows = mixed.withColumn("_piece", F.explode(F.concat(F.when(whole > 0, copies).otherwise(F.array()), pieces)))
-    words = F.regexp_extract_all("text", F.lit(f"({WORD}(?:{SPACES})?)"))
+    words = F.regexp_extract_all("row.text", F.lit(f"({WORD}(?:{SPACES})?)"))
     piece = F.array_join(F.slice(words, F.col("_piece.a") + 1, F.col("_piece.b") - F.col("_piece.a")), "")
-    text = F.when(F.col("_piece.b") < 0, F.col("text")).otherwise(piece)
-    return rows.select(*[text.alias(c) if c == "text" else F.col(c) for c in columns])
+    text = F.when(F.col("_piece.b") < 0, F.col("row.text")).otherwise(piece)
+    return rows.select(*[text.alias(c) if c == "text" else F.col("row")[c].alias(c) for c in mixed.schema["row"].dataType.names])

@@ -7,7 +7,8 @@ in some segments: that is what the join looks for.  Sizes are cut into bands, in
 which the number of segments follows from how far similar sets can differ.
 
 Only components are wanted, so a large group of near copies is joined to a few of
-its members first.  Pairs are enumerated only across what that leaves apart.
+its members first.  Pairs are enumerated only across what that leaves apart, and
+only where texts share the rarest of their shingles.
 
 Sets of over 160 shingles are sketched by a sample picked by hash, the same for
 all documents of a band.  Its size allows for five standard deviations: a pair
@@ -28,7 +29,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
-from hearth.llm.common import batches, mix64, shingle_hashes, stored, word_hashes
+from hearth.llm.common import batches, mix64, shingle_hashes, stored, without_rows, word_hashes
 from hearth.llm.components import connected
 
 SAMPLE = 160
@@ -114,11 +115,9 @@ def _plausible(pairs: DataFrame, known: DataFrame) -> DataFrame:
     return both.select("a", "b", "band", "a_bits", "b_bits").mapInArrow(near, "a long, b long").distinct()
 
 
-def _verified(pairs: DataFrame, docs: DataFrame, base: DataFrame) -> DataFrame:
-    """The ``pairs (a, b)`` of nodes whose texts' shingle sets are similar enough."""
-    pairs = stored(pairs, "near-pairs")
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-    chosen = base.join(wanted, "node").groupBy("node").agg(F.min(F.struct("doc_id", "text_hash")).alias("row"))
+def _shingle_sets(nodes: DataFrame, docs: DataFrame, base: DataFrame) -> DataFrame:
+    """``node, shingles`` for the ``nodes (node)``: the hashes of the text's distinct shingles, in rising order."""
+    chosen = base.join(nodes.distinct(), "node").groupBy("node").agg(F.min(F.struct("doc_id", "text_hash")).alias("row"))
     chosen = stored(chosen.select("node", F.xxhash64("row.doc_id", "row.text_hash").alias("row")), "near-rows")
     # A filter of fixed size spares most other texts the shuffle; it lets through what is wanted and some more.
     bit = F.pmod("row", F.lit(1 << FILTER_BITS))
@@ -132,28 +131,31 @@ def _verified(pairs: DataFrame, docs: DataFrame, base: DataFrame) -> DataFrame:
         for batch in rows:
             yield batch.filter(pa.array(known.value[batch.column("row").to_numpy() & ((1 << FILTER_BITS) - 1)]))
 
+    def cut(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches(rows, 256):
+            sets = [np.unique(shingle_hashes(word_hashes(text))).view(np.int64) for text in batch.column("text").to_pylist()]
+            ends = np.concatenate(([0], np.cumsum([len(s) for s in sets]))).astype(np.int32)
+            sets = pa.ListArray.from_arrays(ends, np.concatenate([*sets, np.zeros(0, np.int64)]))
+            yield pa.record_batch([batch.column("node"), sets], names=["node", "shingles"])
+
     texts = _rows(docs).select(F.xxhash64("doc_id", "text_hash").alias("row"), "text").mapInArrow(maybe, "row long, text binary")
-    texts = stored(texts.join(chosen, "row").dropDuplicates(["node"]).select("node", "text"), "near-texts")
+    texts = texts.join(chosen, "row").dropDuplicates(["node"]).select("node", "text")
+    return stored(texts.mapInArrow(cut, "node long, shingles array<long>"), "near-sets")
+
+
+def _verified(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """The ``pairs (a, b)`` of nodes whose shingle sets are similar enough."""
 
     def similar(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sets: dict[int, np.ndarray] = {}
-        held = 0
         for batch in batches(rows, 256):
             keep = []
-            for a, b, x, y in zip(*(batch.column(c).to_pylist() for c in ("a", "b", "x", "y")), strict=True):
-                if held > 4_000_000:
-                    sets, held = {}, 0
-                for node, text in ((a, x), (b, y)):
-                    if node not in sets:
-                        sets[node] = np.unique(shingle_hashes(word_hashes(text)))
-                        held += len(sets[node])
-                total = len(sets[a]) + len(sets[b])
-                shared = total - len(np.union1d(sets[a], sets[b]))
-                keep.append(100 * shared >= 80 * (total - shared))
+            for x, y in zip(batch.column("x"), batch.column("y"), strict=True):
+                shared = len(np.intersect1d(x.values.to_numpy(), y.values.to_numpy(), assume_unique=True))
+                keep.append(100 * shared >= 80 * (len(x) + len(y) - shared))
             yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
-    side = lambda name, text: texts.select(F.col("node").alias(name), F.col("text").alias(text))
-    pairs = pairs.repartition(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), "a", "b")
+    side = lambda name, shingles: sets.select(F.col("node").alias(name), F.col("shingles").alias(shingles))
+    pairs = pairs.repartition(int(sets.sparkSession.conf.get("spark.sql.shuffle.partitions")), "a", "b")
     both = pairs.join(side("b", "y"), "b").join(side("a", "x"), "a").select("a", "b", "x", "y")
     return stored(both.mapInArrow(similar, "a long, b long"), "near-links")
 
@@ -167,22 +169,36 @@ def _sharing_enough(shared: DataFrame, known: DataFrame) -> DataFrame:
     return shared.join(count.join(known.select("node", "band", "least"), ["node", "band"]).where("n_keys >= least"), ["node", "band"])
 
 
-def _apart(shared: DataFrame, groups: DataFrame, known: DataFrame) -> DataFrame:
-    """Pairs ``(a, b, band)`` that may be similar but are in no group together yet.
-
-    Similar sets share ``least`` keys or more.  So each can do without the
-    ``least`` - 1 that most groups have, and they still meet at the rarest one.
-    """
+def _unsettled(shared: DataFrame, groups: DataFrame, known: DataFrame) -> DataFrame:
+    """Nodes ``(node, grp)`` that share as many keys with other groups as a partner there must share."""
     rows = shared.join(groups, "node", "left").select("key", "band", "node", F.coalesce("component", "node").alias("grp"))
-    several = rows.select("key", "grp").distinct().groupBy("key").agg(F.count("*").alias("n")).where("n > 1")
+    several = rows.select("key", "grp").distinct().groupBy("key").agg(F.count("*").alias("n")).where("n > 1").select("key")
     rows = _sharing_enough(stored(rows.join(several, "key"), "split-keys"), known)
-    rank = F.row_number().over(W.partitionBy("node", "band").orderBy("n", "key"))
-    rows = stored(rows.withColumn("rank", rank).where("rank <= n_keys - least + 1").select("key", "band", "node", "grp"), "telling-keys")
-    sides = rows.select("key", "grp").distinct()
-    across = sides.select("key", F.col("grp").alias("g")).join(sides.select("key", F.col("grp").alias("h")), "key").where("g < h")
-    found = across.join(rows.select("key", F.col("grp").alias("g"), "band", F.col("node").alias("a")), ["key", "g"])
-    found = found.join(rows.select("key", F.col("grp").alias("h"), F.col("node").alias("b")), ["key", "h"])
-    return found.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"), "band").distinct()
+    return stored(rows.select("node", "grp").distinct(), "unsettled")
+
+
+def _across(nodes: DataFrame, sets: DataFrame) -> DataFrame:
+    """Pairs ``(a, b)`` of ``nodes (node, grp)`` in different groups that may be similar.
+
+    Sketches can't tell apart many texts that are all somewhat like a common one.
+    Their shingles can: ordered from rare to common, two similar sets meet among
+    the first ninth of the smaller set and the first fifth of the larger one.  What
+    such texts have there is their own, so they don't even meet.
+    """
+    rows = nodes.join(sets, "node").select("grp", "node", F.size("shingles").alias("n"), F.explode("shingles").alias("s"))
+    common = rows.select("s", "grp").distinct().groupBy("s").agg(F.count("*").alias("n_groups")).where("n_groups > 1")
+    rows = rows.join(common, "s")
+    of_node = W.partitionBy("node")
+    # Shingles that no other group has come first; they only take up places.
+    place = F.row_number().over(of_node.orderBy("n_groups", "s")) + F.col("n") - F.count("*").over(of_node)
+    rows = rows.withColumn("place", place).where(F.col("place") <= F.col("n") - F.ceil(F.col("n") * 4 / 5) + 1)
+    rows = stored(rows.withColumn("leads", F.col("place") <= F.col("n") - F.ceil(F.col("n") * 8 / 9) + 1).drop("place", "n_groups"), "rare-shingles")
+    smaller, larger = rows.where("leads").select("s", "grp").distinct(), rows.select("s", "grp").distinct()
+    sides = smaller.select("s", F.col("grp").alias("g")).join(larger.select("s", F.col("grp").alias("h")), "s").where("g <> h")
+    found = sides.join(rows.where("leads").select("s", F.col("grp").alias("g"), F.col("node").alias("x"), F.col("n").alias("n_x")), ["s", "g"])
+    found = found.join(rows.select("s", F.col("grp").alias("h"), F.col("node").alias("y"), F.col("n").alias("n_y")), ["s", "h"])
+    found = found.where("n_x <= n_y and 5 * n_x >= 4 * n_y")
+    return found.select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).distinct()
 
 
 def near_duplicate_groups(docs: DataFrame) -> DataFrame:
@@ -208,9 +224,11 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     leads = leads.groupBy(F.col("lead").alias("a"), F.col("node").alias("b"), "band").agg(F.count("*").alias("n"))
     rank = F.row_number().over(W.partitionBy("b").orderBy(F.desc("n"), "a", "band"))
     leads = leads.withColumn("rank", rank).where(F.col("rank") <= LEADS).select("a", "b", "band")
-    links = _verified(_plausible(leads, known), docs, base)
-    rest = _apart(shared, connected(links), known)
-    links = links.union(_verified(_plausible(rest, known), docs, base))
+    leads = stored(_plausible(leads, known), "near-pairs")
+    links = _verified(leads, _shingle_sets(leads.select(F.explode(F.array("a", "b")).alias("node")), docs, base))
+    rest = _unsettled(shared, connected(links), known)
+    sets = _shingle_sets(rest.select("node"), docs, base)
+    links = links.union(_verified(_across(rest, sets), sets))
 
     rows = base.join(connected(links), "node", "left").withColumn("grp", F.coalesce("component", "node"))
     lowest = rows.where("grp is not null").groupBy("grp").agg(F.min("doc_id").alias("lowest"), F.count("*").alias("n")).where("n > 1")
@@ -222,6 +240,4 @@ def keep_first(docs: DataFrame) -> DataFrame:
     """``docs`` with only the row of the lowest id of each group; rows without text stay."""
     groups = near_duplicate_groups(docs)
     gone = groups.where("doc_id <> component_id or doc_id is null and component_id is not null")
-    gone = gone.select(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash")).distinct()
-    same = F.col("doc_id").eqNullSafe(F.col("_id")) & (F.xxhash64("text") == F.col("_hash"))
-    return docs.join(gone, same, "left_anti")
+    return without_rows(docs, gone)

@@ -77,7 +77,7 @@ def resharded(df: DataFrame, old: Column, size: Column, doc_id: Column, digest:
     New shards hold equal numbers of bytes, but for half a small row at each
     cut.  ``old`` is a shard number from 0; null counts as 0.  Rows that agree
     in size, digest and id share a place and so a shard.  An empty table stays
-    empty.
+    empty.  A column already named ``out`` is replaced; others may have any names.
     """
     spark = df.sparkSession
     old = F.coalesce(old, F.lit(0)).cast("int")
@@ -104,9 +104,10 @@ def resharded(df: DataFrame, old: Column, size: Column, doc_id: Column, digest:
     # The first place of each range, at most one for every pair of shards.
     cuts = placed.groupBy("old", "shard").agg(F.min("at").alias("at"))
     cuts = cuts.groupBy(F.col("old").alias("_old")).agg(F.collect_list(F.struct("at", "shard")).alias("_cuts"))
-    kept = df.withColumns({"_from": old, "_at": place}).join(F.broadcast(cuts), F.col("_from") == F.col("_old"))
+    kept = df.select(F.struct("*").alias("row"), old.alias("_from"), place.alias("_at")).join(F.broadcast(cuts), F.col("_from") == F.col("_old"))
     last = F.array_max(F.filter("_cuts", lambda c: c["at"] <= F.col("_at")))
-    return kept.withColumn(out, last["shard"]).drop("_from", "_at", "_old", "_cuts")
+    kept = kept.select("row", last["shard"].alias("_new"))
+    return kept.select(*[F.col("row")[c].alias(c) for c in df.columns if c != out], F.col("_new").alias(out))
 
 
 def with_slots(df: DataFrame, shard: str = "shard", by: str = "doc_id", slot: str = "slot") -> DataFrame:
