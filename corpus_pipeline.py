@@ -11,20 +11,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hearth.llm import decontamination, languages, mixing, near_duplicates, resharding
-from hearth.llm.common import stored, table
-
-
-def _less(docs: DataFrame, rejected: DataFrame) -> DataFrame:
-    """``docs`` without the rows whose id and text hash are in ``rejected (doc_id, text_hash)``."""
-    gone = rejected.select(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash")).distinct()
-    same = F.col("doc_id").eqNullSafe(F.col("_id")) & (F.xxhash64("text") == F.col("_hash"))
-    return docs.join(gone, same, "left_anti")
+from hearth.llm.common import stored, table, without_rows
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drops documents whose text is in no language."""
     found = languages.identify(languages.document_evidence(docs), *languages.train(docs))
-    return _less(docs, found.where("not kept"))
+    return without_rows(docs, found.where("not kept"))
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -39,7 +32,7 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Repeats and drops documents so that sources have their target weights."""
-    return mixing.mixed_texts(mixing.mix(docs), docs.columns)
+    return mixing.mixed_texts(mixing.mix(docs))
 
 
 def assign_shards(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
