@@ -25,7 +25,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
@@ -177,27 +177,57 @@ def _unsettled(shared: DataFrame, groups: DataFrame, known: DataFrame) -> DataFr
     return stored(rows.select("node", "grp").distinct(), "unsettled")
 
 
-def _across(nodes: DataFrame, sets: DataFrame) -> DataFrame:
-    """Pairs ``(a, b)`` of ``nodes (node, grp)`` in different groups that may be similar.
+def _rare_shingles(nodes: DataFrame, sets: DataFrame) -> DataFrame:
+    """Where similar sets of different groups must meet: ``s, grp, node, n, own, place``.
 
-    Sketches can't tell apart many texts that are all somewhat like a common one.
-    Their shingles can: ordered from rare to common, two similar sets meet among
-    the first ninth of the smaller set and the first fifth of the larger one.  What
-    such texts have there is their own, so they don't even meet.
+    Shingles are ordered from rare to common.  A set's first ``own`` ones are in no
+    other group, and only take up places.  Of the others, those up to a fifth of
+    the set are listed, as a partner has at least four fifths of it.
     """
     rows = nodes.join(sets, "node").select("grp", "node", F.size("shingles").alias("n"), F.explode("shingles").alias("s"))
     common = rows.select("s", "grp").distinct().groupBy("s").agg(F.count("*").alias("n_groups")).where("n_groups > 1")
     rows = rows.join(common, "s")
     of_node = W.partitionBy("node")
-    # Shingles that no other group has come first; they only take up places.
-    place = F.row_number().over(of_node.orderBy("n_groups", "s")) + F.col("n") - F.count("*").over(of_node)
-    rows = rows.withColumn("place", place).where(F.col("place") <= F.col("n") - F.ceil(F.col("n") * 4 / 5) + 1)
-    rows = stored(rows.withColumn("leads", F.col("place") <= F.col("n") - F.ceil(F.col("n") * 8 / 9) + 1).drop("place", "n_groups"), "rare-shingles")
-    smaller, larger = rows.where("leads").select("s", "grp").distinct(), rows.select("s", "grp").distinct()
-    sides = smaller.select("s", F.col("grp").alias("g")).join(larger.select("s", F.col("grp").alias("h")), "s").where("g <> h")
-    found = sides.join(rows.where("leads").select("s", F.col("grp").alias("g"), F.col("node").alias("x"), F.col("n").alias("n_x")), ["s", "g"])
-    found = found.join(rows.select("s", F.col("grp").alias("h"), F.col("node").alias("y"), F.col("n").alias("n_y")), ["s", "h"])
-    found = found.where("n_x <= n_y and 5 * n_x >= 4 * n_y")
+    rows = rows.withColumn("own", F.col("n") - F.count("*").over(of_node))
+    rows = rows.withColumn("place", F.col("own") + F.row_number().over(of_node.orderBy("n_groups", "s")))
+    return stored(rows.where(F.col("place") <= F.col("n") - F.ceil(F.col("n") * 4 / 5) + 1).drop("n_groups"), "rare-shingles")
+
+
+def _between_groups(rare: DataFrame) -> DataFrame:
+    """Pairs ``(a, b)`` that join whole groups: for each shingle, the set with the least of its own, and each group's best."""
+    best = rare.groupBy("s", "grp").agg(F.min(F.struct((F.col("own") / F.col("n")).alias("share"), "node")).alias("best"))
+    lead = best.groupBy("s").agg(F.min("best").alias("lead"))
+    pairs = best.join(lead, "s").where("best.node <> lead.node").select(
+        F.least("best.node", "lead.node").alias("a"), F.greatest("best.node", "lead.node").alias("b"))
+    return pairs.distinct()
+
+
+def _size_class(n: Column) -> Column:
+    return F.floor(F.ln(n) * 50).cast("int")  # each 2% wide
+
+
+def _across(rare: DataFrame, groups: DataFrame) -> DataFrame:
+    """All pairs ``(a, b)`` of sets in different groups that may be similar, by their shingles in ``rare``.
+
+    ``x`` and ``y`` share at least 4/9 of both sizes' sum.  So they meet at a shingle
+    that has no more places before it, in either, than that leaves to differ in.
+    The place in the larger set limits how large the smaller one may be: sets meet
+    by shingle and by the smaller one's size class.
+    """
+    rows = rare.drop("grp").join(groups, "node", "left").withColumn("grp", F.coalesce("component", "node")).drop("component")
+    several = rows.select("s", "grp").distinct().groupBy("s").agg(F.count("*").alias("n_groups")).where("n_groups > 1").select("s")
+    rows = rows.join(several, "s")
+    small = rows.where(F.col("place") <= F.col("n") - F.ceil(F.col("n") * 8 / 9) + 1).withColumn("size_class", _size_class(F.col("n")))
+    most = F.least(F.col("n"), F.floor((F.col("n") - F.col("place") + 1) * 9 / 4) - F.col("n"))
+    least = F.ceil(F.col("n") * 4 / 5)
+    large = rows.withColumn("most", most).where(F.col("most") >= least).withColumn(
+        "size_class", F.explode(F.sequence(_size_class(least), _size_class(F.col("most")))))
+    small, large = stored(small.select("s", "size_class", "grp", "node"), "smaller-sets"), stored(large.select("s", "size_class", "grp", "node"), "larger-sets")
+    # First which groups meet, so that a large group isn't compared with itself.
+    key = ["s", "size_class"]
+    sides = small.select(*key, F.col("grp").alias("g")).distinct().join(large.select(*key, F.col("grp").alias("h")).distinct(), key).where("g <> h")
+    found = sides.join(small.select(*key, F.col("grp").alias("g"), F.col("node").alias("x")), [*key, "g"])
+    found = found.join(large.select(*key, F.col("grp").alias("h"), F.col("node").alias("y")), [*key, "h"])
     return found.select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).distinct()
 
 
@@ -228,7 +258,9 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     links = _verified(leads, _shingle_sets(leads.select(F.explode(F.array("a", "b")).alias("node")), docs, base))
     rest = _unsettled(shared, connected(links), known)
     sets = _shingle_sets(rest.select("node"), docs, base)
-    links = links.union(_verified(_across(rest, sets), sets))
+    rare = _rare_shingles(rest, sets)
+    links = links.union(_verified(_between_groups(rare), sets))
+    links = links.union(_verified(_across(rare, connected(links)), sets))
 
     rows = base.join(connected(links), "node", "left").withColumn("grp", F.coalesce("component", "node"))
     lowest = rows.where("grp is not null").groupBy("grp").agg(F.min("doc_id").alias("lowest"), F.count("*").alias("n")).where("n > 1")
