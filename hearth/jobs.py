@@ -20,6 +20,7 @@ from hearth.plans import nightly as N
 from hearth.plans import outcomes as O
 from hearth.plans import prices as P
 from hearth.plans import state as S
+from hearth.plans import suggestions
 from hearth.plans import valuation as V
 from hearth.session import work_dir
 from hearth.sources import load
@@ -355,3 +356,10 @@ def home_segments(spark, root):
 def visitors_any_period(spark, root):
     path = f"{work_dir(spark, 'visitors_any_period')}/daily_visitors"
     return visitors.visitors_any_period(spark, *_t(spark, root, "inquiries", "listing_pages"), path)
+
+
+def homes_for_each_buyer(spark, root):
+    path = f"{work_dir(spark, 'homes_for_each_buyer')}/suggestions"
+    found = suggestions.homes_for_each_buyer(*_t(spark, root, "inquiries", "listing_pages", "deals", "withdrawals"))
+    found.write.parquet(path)
+    return spark.read.schema(found.schema).parquet(path)
