@@ -21,8 +21,9 @@ from hearth.llm.common import _IS_SPACE, batches, stored
 
 MIN_BYTES, MAX_BYTES, CUT_BITS = 16, 128, 5
 PIECE = 1 << 22
+WORD_CHARS = 8  # characters that count as a word where there is little white space
 GEAR = np.random.default_rng(32).integers(0, 1 << 32, 256, dtype=np.uint32)
-CHUNKS = "doc_id long, text_hash long, start long, n_bytes int, n_words int, digest long"
+CHUNKS = "doc_id long, text_hash long, start long, n_bytes int, n_words int, n_chars int, digest long"
 
 
 def gear_hashes(data: np.ndarray) -> np.ndarray:
@@ -61,7 +62,7 @@ def chunk_ends(data: np.ndarray) -> list[int]:
 
 def _chunks(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches(rows):
-        out: list[list] = [[], [], [], [], [], []]
+        out: list[list] = [[], [], [], [], [], [], []]
         for doc_id, text_hash, text in zip(*(c.to_pylist() for c in batch.columns), strict=True):
             data = np.frombuffer(text, np.uint8)
             ends = np.array(chunk_ends(data), np.int64)
@@ -73,12 +74,13 @@ def _chunks(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             begins[1:] &= space[:-1]
             digests = [xxhash.xxh3_64_intdigest(text[a:b]) for a, b in zip(starts.tolist(), ends.tolist(), strict=True)]
             for column, value in zip(out, (np.full(len(ends), doc_id), np.full(len(ends), text_hash), starts, ends - starts,
-                                           np.add.reduceat(begins, starts, dtype=np.int64), np.array(digests, np.uint64).view(np.int64)), strict=True):
+                                           np.add.reduceat(begins, starts, dtype=np.int64),
+                                           np.add.reduceat((data & 0xC0) != 0x80, starts, dtype=np.int64), np.array(digests, np.uint64).view(np.int64)), strict=True):
                 column.append(value)
         if out[0]:
-            kinds = (pa.int64(), pa.int64(), pa.int64(), pa.int32(), pa.int32(), pa.int64())
+            kinds = (pa.int64(), pa.int64(), pa.int64(), pa.int32(), pa.int32(), pa.int32(), pa.int64())
             yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c), k) for c, k in zip(out, kinds, strict=True)],
-                                             names=["doc_id", "text_hash", "start", "n_bytes", "n_words", "digest"])
+                                             names=["doc_id", "text_hash", "start", "n_bytes", "n_words", "n_chars", "digest"])
 
 
 def repeated_passages(docs: DataFrame, min_words: int = 16) -> DataFrame:
@@ -88,7 +90,8 @@ def repeated_passages(docs: DataFrame, min_words: int = 16) -> DataFrame:
     begins at byte ``start`` of the text with that hash, and ``kept_doc_id`` is
     the lowest id that has one of its chunks.  Since a chunk may reach over a
     passage's edge, a passage comes up to about 20 words short; ``min_words``
-    counts what is left, so it lets common single lines pass.  Rows repeated
+    counts what is left, so it lets common single lines pass.  Scripts without
+    spaces have few words: there, eight characters count as one.  Rows repeated
     under one id aren't repeats of another document and come once.  Null or
     empty texts and null ids have no passages.
     """
@@ -103,8 +106,8 @@ def repeated_passages(docs: DataFrame, min_words: int = 16) -> DataFrame:
     begins = F.when(F.col("before") == F.col("start"), 0).otherwise(1)
     again = again.withColumn("run", F.sum(begins).over(along.rowsBetween(W.unboundedPreceding, 0)))
     return again.groupBy("doc_id", "text_hash", "run").agg(
-        F.min("kept").alias("kept_doc_id"), F.min("start").alias("start"), F.sum("n_bytes").alias("n_bytes"), F.sum("n_words").alias("n_words"),
-    ).where(F.col("n_words") >= min_words).select("doc_id", "kept_doc_id", "start", "n_bytes", "n_words", "text_hash")
+        F.min("kept").alias("kept_doc_id"), F.min("start").alias("start"), F.sum("n_bytes").alias("n_bytes"), F.sum("n_words").alias("n_words"), F.sum("n_chars").alias("n_chars"),
+    ).where((F.col("n_words") >= min_words) | (F.col("n_chars") >= min_words * WORD_CHARS)).select("doc_id", "kept_doc_id", "start", "n_bytes", "n_words", "text_hash")
 
 
 def without_passages(docs: DataFrame, passages: DataFrame) -> DataFrame:

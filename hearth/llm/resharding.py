@@ -10,8 +10,10 @@ that give or receive a range have to be rewritten.
 
 from __future__ import annotations
 
+from functools import reduce
+
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
@@ -143,8 +145,19 @@ def shard_documents(docs: DataFrame, shards: int = 24) -> DataFrame:
     return resharded(docs, F.pmod(crc, F.lit(shards)), byte_size(F.col("text")), F.col("doc_id"), crc, shards)
 
 
-def rewrite_moved(df: DataFrame, old: str, new: str, path: str) -> None:
-    """Writes, as ``<new>=<n>`` folders, the shards of ``df`` that gain or lose rows."""
-    moved = df.where(~F.col(old).eqNullSafe(F.col(new))).select(F.array_distinct(F.array(old, new)).alias("s"))
-    touched = [r[0] for r in moved.select(F.explode("s")).distinct().collect()]
-    df.where(F.col(new).isin(touched)).write.partitionBy(new).parquet(path)
+def reshard_files(spark: SparkSession, folders: dict[int, str], shards: int, path: str) -> dict[int, str]:
+    """Moves stored documents into ``shards`` equal shards and rewrites only the shards that change.
+
+    ``folders`` names the Parquet folder of each old shard, with ``doc_id`` and
+    ``text``.  Changed shards are written below ``path``.  Returns the folder of
+    each new shard that holds rows; one that gains and loses nothing keeps its
+    folder.  Old folders are left alone, so readers can go on until they switch.
+    """
+    stored_docs = reduce(DataFrame.unionByName, [spark.read.parquet(f).withColumn("_was", F.lit(i)) for i, f in sorted(folders.items())])
+    crc = F.crc32(F.coalesce("text", F.lit("")))
+    placed = resharded(stored_docs, F.col("_was"), byte_size(F.col("text")), F.col("doc_id"), crc, shards)
+    moves = [tuple(r) for r in placed.select("_was", "shard").distinct().collect()]  # at most one for every pair of shards
+    changed = {s for move in moves if move[0] != move[1] for s in move}
+    if changed:
+        placed.where(F.col("shard").isin(*changed)).drop("_was").write.partitionBy("shard").parquet(path)
+    return {new: f"{path}/shard={new}" if new in changed else folders[new] for new in sorted({new for _, new in moves})}

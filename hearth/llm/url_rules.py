@@ -32,6 +32,9 @@ RULES = (
     Rule("net", "/fr/", "block"),
 )
 
+# Parameters that say how a visitor came, and don't change the page.
+TRACKING = r"(?i)^(utm_[^=]*|gclid|dclid|fbclid|msclkid|yclid|igshid|mc_cid|mc_eid|_ga|phpsessid|jsessionid)(=|$)"
+
 
 def url_host(url: Column) -> Column:
     """What follows the first ``://`` up to a slash, question mark, hash or the end; A-Z lower-cased."""
@@ -55,9 +58,16 @@ def matched_rule(host: Column, path: Column, rules=RULES) -> Column:
     return out
 
 
-def address(host: Column, path: Column) -> Column:
-    """One spelling of an address: no scheme, ``www.``, query, fragment, index page, ``.html`` or last slash."""
-    return F.concat(F.regexp_replace(host, r"^www\.", ""), F.regexp_replace(path, r"(?:/index)?(?:\.html?)?/*$", ""))
+def address(url: Column) -> Column:
+    """One spelling of an address: no scheme, ``www.``, fragment, index page, ``.html`` or last slash.
+
+    Parameters tell pages apart, so they stay, in alphabetical order, but for
+    those that only track visitors.
+    """
+    query = F.regexp_extract(F.coalesce(url, F.lit("")), r"(?s)^.*?://[^?#]*\?([^#]*)", 1)
+    kept = F.array_sort(F.filter(F.split(query, "&"), lambda p: (p != "") & ~p.rlike(TRACKING)))
+    return F.concat(F.regexp_replace(url_host(url), r"^www\.", ""), F.regexp_replace(url_path(url), r"(?:/index)?(?:\.html?)?/*$", ""),
+                    F.when(F.size(kept) > 0, F.concat(F.lit("?"), F.array_join(kept, "&"))).otherwise(""))
 
 
 def page_links(html: Column) -> Column:
@@ -96,21 +106,20 @@ def judge_pages(pages: DataFrame, rules=RULES, redirects: DataFrame | None = Non
     the same address, is; else it is allowed.  Null URLs and URLs without
     ``://`` have empty host and path and are allowed.
     """
-    seen = pages.select("page_id", url_host(F.col("url")).alias("host"), url_path(F.col("url")).alias("path"))
-    seen = seen.withColumns({"hit": matched_rule(F.col("host"), F.col("path"), rules), "node": address(F.col("host"), F.col("path"))})
+    seen = pages.select("page_id", url_host(F.col("url")).alias("host"), url_path(F.col("url")).alias("path"), address(F.col("url")).alias("node"))
+    seen = seen.withColumn("hit", matched_rule(F.col("host"), F.col("path"), rules))
     declared = pages.where("url is not null and html is not null").select(
         F.col("url").alias("from_url"), F.regexp_extract("html", r"(?i)<base\b[^>]*\bhref\s*=\s*[\"']?([^\"'>\s]+)", 1).alias("base"),
         F.explode(page_links(F.col("html"))).alias("to_url"))
     declared = declared.withColumn("base", F.coalesce(resolved(F.col("base"), F.col("from_url")), "from_url"))
     links = declared if redirects is None else declared.union(redirects.select("from_url", F.col("from_url").alias("base"), "to_url"))
     links = links.select("from_url", resolved(F.col("to_url"), F.col("base")).alias("to_url")).where("to_url is not null")
-    node = lambda c: address(url_host(F.col(c)), url_path(F.col(c)))
-    links = stored(links.withColumns({"a": node("from_url"), "b": node("to_url")}).where("a <> '' and b <> ''"), "url-links")
+    links = stored(links.withColumns({"a": address(F.col("from_url")), "b": address(F.col("to_url"))}).where("a <> '' and b <> ''"), "url-links")
     groups = connected(links)
     # Addresses that links lead to can be judged by rules without being pages here.
     ends = links.select(F.explode(F.array("from_url", "to_url")).alias("url")).distinct().select(
-        url_host(F.col("url")).alias("host"), url_path(F.col("url")).alias("path"))
-    ends = ends.select(address(F.col("host"), F.col("path")).alias("node"), matched_rule(F.col("host"), F.col("path"), rules).alias("hit"))
+        url_host(F.col("url")).alias("host"), url_path(F.col("url")).alias("path"), address(F.col("url")).alias("node"))
+    ends = ends.select("node", matched_rule(F.col("host"), F.col("path"), rules).alias("hit"))
     judged = seen.select("node", "hit").union(ends).where("hit is not null and node <> ''").select("node", "hit.verdict").distinct()
     blocked = (
         judged.join(groups, "node", "left").groupBy(F.coalesce("component", "node").alias("component"))
