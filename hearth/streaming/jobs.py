@@ -34,6 +34,11 @@ INGEST_COLUMNS = [
 
 
 def _source(spark: SparkSession, path: str, schema, files_per_batch: int | None) -> DataFrame:
+    """The files below ``path``; a batch takes all that have come, or at most ``files_per_batch``.
+
+    A writer may cut the same rows into few files or many, so a limit makes the number of batches,
+    each with its own cost, follow the writer's tasks.
+    """
     reader = spark.readStream.schema(schema)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
@@ -109,7 +114,7 @@ def _log(spark: SparkSession, out: str) -> DataFrame:
 
 def start_hourly_inquiries(
     spark: SparkSession, source: str, out: str, checkpoint: str,
-    once: bool = True, files_per_batch: int | None = 1,
+    once: bool = True, files_per_batch: int | None = None,
 ) -> StreamingQuery:
     """Count distinct inquiries per normalized channel and hour, whatever the arrival order.
 

@@ -2,9 +2,12 @@
 
 import datetime as dt
 
+import pytest
+
 from hearth.schemas import INQUIRIES, LISTING_PAGES
 from hearth.session import work_dir
 from hearth.streaming import jobs as S
+from test_valuation import table
 
 
 def _row(i, visitor, ts, channel="app"):
@@ -77,3 +80,23 @@ def test_pages_survive_a_page_from_the_future(spark):
         spark.createDataFrame(rows, LISTING_PAGES).coalesce(1).write.mode("append").parquet(f"{base}/src")
         S.start_listing_pages_ingest(spark, f"{base}/src", districts, f"{base}/out", f"{base}/ckpt").awaitTermination()
     assert sorted(r.fetch_id for r in S.read_listing_pages_ingest(spark, f"{base}/out").collect()) == [1, 2, 3, 4]
+
+
+# Each job's stream over some folders, and what it reads from them.
+STREAMS = {
+    "hourly": (S.start_hourly_inquiries, [INQUIRIES]),
+}
+
+
+@pytest.mark.parametrize("name", STREAMS)
+def test_a_batch_takes_all_files_that_came(spark, name):
+    start, schemas = STREAMS[name]
+    base = work_dir(spark, "stream-files-test")
+    t = dt.datetime(2024, 3, 1)
+    for i, schema in enumerate(schemas):
+        for n in range(4):  # made-up rows, one in each file
+            row = {"inquiry_id": n, "fetch_id": n, "listing_id": n, "visitor_id": 1, "new_price": 1.0} | dict.fromkeys(("ts", "fetched_at", "changed_at", "signed_at", "withdrawn_at"), t)
+            table(spark, schema, [row]).coalesce(1).write.mode("append").parquet(f"{base}/src{i}")
+    query = start(spark, *[f"{base}/src{i}" for i in range(len(schemas))], f"{base}/out", f"{base}/ckpt")
+    query.awaitTermination()
+    assert len([p for p in query.recentProgress if p["numInputRows"]]) == 1
