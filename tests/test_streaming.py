@@ -85,6 +85,7 @@ def test_pages_survive_a_page_from_the_future(spark):
 # Each job's stream over some folders, and what it reads from them.
 STREAMS = {
     "hourly": (S.start_hourly_inquiries, [INQUIRIES]),
+    "sessions": (S.start_inquiry_sessions, [INQUIRIES]),
 }
 
 
