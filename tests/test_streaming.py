@@ -4,7 +4,7 @@ import datetime as dt
 
 import pytest
 
-from hearth.schemas import INQUIRIES, LISTING_PAGES
+from hearth.schemas import INQUIRIES, LISTING_PAGES, PRICE_CHANGES
 from hearth.session import work_dir
 from hearth.streaming import jobs as S
 from test_valuation import table
@@ -86,6 +86,7 @@ def test_pages_survive_a_page_from_the_future(spark):
 STREAMS = {
     "hourly": (S.start_hourly_inquiries, [INQUIRIES]),
     "sessions": (S.start_inquiry_sessions, [INQUIRIES]),
+    "history": (S.start_price_history_upsert, [PRICE_CHANGES]),
 }
 
 
