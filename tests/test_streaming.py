@@ -87,6 +87,7 @@ STREAMS = {
     "hourly": (S.start_hourly_inquiries, [INQUIRIES]),
     "sessions": (S.start_inquiry_sessions, [INQUIRIES]),
     "history": (S.start_price_history_upsert, [PRICE_CHANGES]),
+    "price drops": (S.start_price_drop_alerts, [PRICE_CHANGES, INQUIRIES]),
 }
 
 
