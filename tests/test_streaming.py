@@ -4,7 +4,7 @@ import datetime as dt
 
 import pytest
 
-from hearth.schemas import INQUIRIES, LISTING_PAGES, PRICE_CHANGES
+from hearth.schemas import DEALS, INQUIRIES, LISTING_PAGES, PRICE_CHANGES, WITHDRAWALS
 from hearth.session import work_dir
 from hearth.streaming import jobs as S
 from test_valuation import table
@@ -88,6 +88,7 @@ STREAMS = {
     "sessions": (S.start_inquiry_sessions, [INQUIRIES]),
     "history": (S.start_price_history_upsert, [PRICE_CHANGES]),
     "price drops": (S.start_price_drop_alerts, [PRICE_CHANGES, INQUIRIES]),
+    "silences": (S.start_silent_listing_alerts, [LISTING_PAGES, DEALS, WITHDRAWALS]),
 }
 
 
