@@ -89,6 +89,7 @@ STREAMS = {
     "history": (S.start_price_history_upsert, [PRICE_CHANGES]),
     "price drops": (S.start_price_drop_alerts, [PRICE_CHANGES, INQUIRIES]),
     "silences": (S.start_silent_listing_alerts, [LISTING_PAGES, DEALS, WITHDRAWALS]),
+    "pages": (lambda spark, source, *to: S.start_listing_pages_ingest(spark, source, spark.createDataFrame([(1, "A")], "district_id int, city string"), *to), [LISTING_PAGES]),
 }
 
 
