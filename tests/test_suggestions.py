@@ -3,7 +3,9 @@
 import datetime as dt
 import random
 
-from hearth.plans.suggestions import homes_for_each_buyer
+from pyspark.sql import functions as F
+
+from hearth.plans.suggestions import _by_price_range, _newest_afforded, homes_for_each_buyer
 from hearth.schemas import DEALS, INQUIRIES, LISTING_PAGES, WITHDRAWALS
 from test_valuation import table
 
@@ -28,3 +30,12 @@ def test_suggestions_match_brute_force(spark):
     got = homes_for_each_buyer(table(spark, INQUIRIES, inquiries * 2), table(spark, LISTING_PAGES, pages * 2), table(spark, DEALS, [{"deal_id": i, "listing_id": i} for i in sold]),
                                table(spark, WITHDRAWALS, [{"listing_id": i, "withdrawn_at": day(100)} for i in withdrawn]))
     assert sorted(tuple(r) for r in got.collect()) == sorted(want) and len(want) > 40
+
+
+def test_buyers_with_one_budget_share_a_list(spark):
+    # Made-up homes, one a day, at prices from 1 to 100.
+    day = lambda i: dt.datetime(2024, 1, 1) + dt.timedelta(days=i)
+    homes = spark.createDataFrame([(1, i, float(i * 37 % 100 + 1), day(i)) for i in range(100)], "district_id int, listing_id long, asking_wan double, first_seen timestamp_ntz")
+    wishes = spark.createDataFrame([(v, 1, 63, v % 4) for v in range(50)], "visitor_id long, district_id int, budget_wan long, n_asked long")
+    got = _newest_afforded(wishes, (F.col("budget_wan") + 1).alias("above"), _by_price_range(homes, F.lit(7)), 10).orderBy("place").collect()
+    assert [r.listing_id for r in got] == [i for i in reversed(range(100)) if i * 37 % 100 + 1 <= 63][:13]
