@@ -286,3 +286,11 @@ def test_many_texts_around_one_that_is_missing(spark):
             group[a] = group[b] = min(group[a], group[b])
     got = near_duplicates.near_duplicate_groups(spark.createDataFrame(rows, "doc_id long, text string")).collect()
     assert {r.doc_id: r.component_id for r in got} == group and 1 < len(set(group.values())) < 120
+
+
+def test_markers_are_the_most_frequent_words_of_all_texts(spark):
+    # Made-up words: the one numbered i is in all but i of 1,200 texts.
+    texts = [(" ".join(f"w{i}" for i in range(60) if n >= i).encode(),) for n in range(1200)]
+    words = language_model.count_words(spark.createDataFrame(texts, "text binary").repartition(5))
+    assert language_model.find_markers(words) == {f"w{i}".encode(): i + 1 for i in range(language_model.MARKERS)}
+    assert words.where("word = cast('' as binary)").first().n == 1200
