@@ -178,6 +178,34 @@ def test_main_text(spark):
     assert got == {1: "First story & more", 2: "Second story", 3: "T\n\na b", 4: ""}
 
 
+def test_neighbours_tell_notices_from_articles(spark):
+    menu, story = "<div>Shared menu</div>", lambda i: f"<p>Story {i}</p>"
+    prose = "A made-up paragraph that two versions of a page have in common. " * 3
+    article = lambda i: f"<div>Site name</div><article><h1>Recipe</h1><div>Write to us</div><p>{i} eggs</p><div>Stir {i} times</div></article>"
+    pages = [(1, "http://a.org/en/1/", menu + story(1)), (2, "http://a.org/en/2/", menu + story(2)),  # folders of their own
+             (3, "http://b.org/view?id=3", menu + story(3)), (4, "http://b.org/view?id=4", menu + story(4)),  # only parameters differ
+             *((i, "http://c.org/1", menu + story(5)) for i in (5, 6, 7)), (8, "http://c.org/2", menu + story(8)),  # copies
+             (9, "http://d.org/1", article(1)), (10, "http://d.org/2", article(2)),
+             (11, "http://e.org/1", f"{menu}<div>{prose}</div>"), (12, "http://e.org/1/print", f"<div>{prose}</div>"),
+             (13, "http://f.org/1", menu), (14, None, menu), (15, None, menu + story(15))]
+    docs = spark.createDataFrame(pages, "page_id long, url string, html string")
+    got = {r.page_id: r.text for r in main_text.main_texts(docs).collect()}
+    assert got == {i: f"Story {i}" for i in (1, 2, 3, 4, 5, 8)} | {6: "Story 5", 7: "Story 5", 9: "Recipe\n\n1 eggs\n\nStir 1 times", 10: "Recipe\n\n2 eggs\n\nStir 2 times",
+                   11: f"Shared menu\n\n{prose.strip()}", 12: prose.strip(), 13: "Shared menu", 14: "Shared menu", 15: "Shared menu\n\nStory 15"}
+
+
+def test_neighbours_are_the_nearest_across_ranges(spark):
+    rows = [(i, f"http://a.org/{i:03}", f"<p>Text {i}</p>") for i in range(200)]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string").selectExpr(
+        "'a.org' as host", "page_id as content", "substring(url, 13) as address", "array(page_id) as hashes")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        got = {r.content: (r.before and r.before.hashes[0], r.after and r.after.hashes[0]) for r in main_text.neighbours(pages).collect()}
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    assert got == {i: (i - 1 if i else None, i + 1 if i < 199 else None) for i in range(200)}
+
+
 def test_fingerprints(spark):
     rows = [(i, prose(300, i)) for i in range(20)] + [(100, None), (101, ""), (102, prose(300, 3))]
     got = {r.doc_id: r for r in fingerprints.fingerprint_edits(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
