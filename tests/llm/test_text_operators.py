@@ -4,10 +4,12 @@ import random
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from hearth.llm import decontamination, fingerprints, language_model, languages, main_text, mixing, near_duplicates, repeated_passages, resharding, url_rules
+from hearth.llm.common import Scratch
 from hearth.llm.components import connected
 
 RND = random.Random(5)
@@ -316,6 +318,23 @@ def test_many_texts_around_one_that_is_missing(spark):
     assert {r.doc_id: r.component_id for r in got} == group and 1 < len(set(group.values())) < 120
 
 
+def test_scoring_frees_its_intermediates(spark, tmp_path, monkeypatch):
+    docs = spark.createDataFrame([(i, prose(80, i)) for i in range(60)], "doc_id long, text string")
+    made = []
+    monkeypatch.setattr("hearth.llm.common.work_dir", lambda _, label: made.append(f"{tmp_path}/{len(made)}-{label}") or made[-1])
+    assert language_model.score(docs, F.col("doc_id") % 5 == 0).count() == 60
+    rows = [spark.read.parquet(path).count() for path in made]
+    assert rows == [0] * 6 + [60] and spark.conf.get(Scratch.SETTING, None) is None
+
+
+def test_words_are_numbered_in_bulk():
+    texts = [b"One  two\tone", None, b"", "\x0b \u00c9a\u00a0b TWO \n".encode(), b"\xff A"]  # the last is made-up, broken UTF-8
+    words, ids, begin = language_model.numbered_words(pa.array(texts, pa.binary()))
+    spelling = words.to_pylist()
+    got = [[spelling[i] for i in part] for part in np.split(ids, begin[1:])]
+    assert got == [[*(t or b"").lower().split(), b""] for t in texts] and len(set(spelling)) == len(spelling)
+
+
 def test_markers_are_the_most_frequent_words_of_all_texts(spark):
     # Made-up words: the one numbered i is in all but i of 1,200 texts.
     texts = [(" ".join(f"w{i}" for i in range(60) if n >= i).encode(),) for n in range(1200)]
