@@ -341,3 +341,39 @@ def test_markers_are_the_most_frequent_words_of_all_texts(spark):
     words = language_model.count_words(spark.createDataFrame(texts, "text binary").repartition(5))
     assert language_model.find_markers(words) == {f"w{i}".encode(): i + 1 for i in range(language_model.MARKERS)}
     assert words.where("word = cast('' as binary)").first().n == 1200
+
+
+def made_up_model():
+    rnd = np.random.default_rng(5)
+    slots = 1 << language_model.SLOT_BITS
+    predictions, alone = rnd.integers(0, 256, (language_model.HASHED, slots), dtype=np.uint8), rnd.normal(size=65536).astype(np.float32)
+    gates = rnd.random((language_model.HASHED + 1, 64)).astype(np.float32), rnd.uniform(0.1, 0.9, (64, 49)).astype(np.float32)
+    return language_model.huffman(rnd.random(65536) * 100), (predictions, alone, *gates)
+
+
+def test_shared_beginnings_are_looked_up_once():
+    words, marker = [b"reading", b"reader", b"reading", b"", b"reader"], np.array([1, 1, 2, 0, 1])
+    places, number = language_model.beginnings(language_model.spell(words, marker))
+    spelled = [(m, (w + b" " if w else b"\n ")[:i + 1]) for w, m in zip(words, marker.tolist()) for i in range(len(w) + 1 if w else 2)]
+    assert [spelled[places[n]] for n in number] == spelled and len(places) == len(set(spelled))
+
+
+def test_frequent_pairs_are_not_spelled_again(monkeypatch):
+    code, model = made_up_model()
+    words, ids, begin = language_model.numbered_words(pa.array([b"to be or not to be", b"", b"be to", None]))
+    hashes, _ = language_model.sequences(words, ids, begin, 40)
+    markers = {b"to": 1, b"be": 2}
+    none = np.zeros(0, np.uint64), np.zeros(0, np.float32)
+    want = language_model.Speller(markers, code, model, none).score(words, hashes, ids, begin)
+    before = language_model.last_markers(ids, language_model.marker_numbers(words, markers), begin)
+    keys, at = np.unique(language_model.pair_hashes(hashes[ids], before), return_index=True)
+    asked, score_words = [], language_model.score_words
+    monkeypatch.setattr(language_model, "score_words", lambda w, *rest: asked.extend(w) or score_words(w, *rest))
+    got = language_model.Speller(markers, code, model, (keys[1:], want[at[1:]])).score(words, hashes, ids, begin)
+    assert np.array_equal(got, want) and asked == [words[int(ids[at[0]])].as_py()]
+
+
+def test_places_in_order_of_close_and_equal_values():
+    rnd = np.random.default_rng(3)
+    for values in (rnd.integers(0, 50, 999), rnd.integers(0, 1 << 63, 999), (1 << 62) + rnd.integers(0, 50, 999), np.zeros(0, np.int64)):
+        assert np.array_equal(language_model.in_order(values.astype(np.uint64)), np.argsort(values, kind="stable"))
